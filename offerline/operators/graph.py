@@ -1,7 +1,7 @@
 """Graph operators: connected components and parent-pointer walks.
 
 Both iterate a join-and-aggregate step until nothing changes. Each round's
-result is checkpointed to the shared checkpoint folder, which cuts the
+result is written to the shared checkpoint folder, which cuts the
 growing lineage and lets a lost executor resume from the last round.
 """
 
@@ -25,10 +25,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     The loop ends when no label changes, after at most the component
     diameter rounds.
     """
-    spark = vertices.sparkSession
-    sess.checkpoint_root(spark)
-    edges = edges.select("vertex", "token").checkpoint()
-    labels = vertices.select("vertex", F.col("vertex").alias("component")).checkpoint()
+    edges = sess.materialize(edges.select("vertex", "token"))
+    labels = sess.materialize(vertices.select("vertex", F.col("vertex").alias("component")))
     while True:
         token_min = edges.join(labels, "vertex").groupBy("token").agg(F.min("component").alias("t_min"))
         offered = edges.join(token_min, "token").groupBy("vertex").agg(F.min("t_min").alias("offer"))
@@ -36,7 +34,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             "vertex",
             F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
             (F.col("offer") < F.col("component")).alias("_moved"),
-        ).checkpoint()
+        )
+        updated = sess.materialize(updated)
         moved = updated.filter("_moved").limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:
@@ -46,13 +45,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def walk_parents(nodes: DataFrame) -> DataFrame:
     """Follow ``parent`` pointers from every node to its root.
 
-    ``nodes`` has ``id`` and ``parent``. Pointer jumping doubles the walked
-    distance each round, so the loop runs about log2(longest chain) rounds.
+    ``nodes`` has ``id`` and ``parent``. Every walk advances one pointer per
+    round and finished walks leave the loop, so the rounds equal the longest
+    chain and each round only touches the walks still running.
     Returns per id: status (root_reached, dangling, cycle), root_id, depth
     and path_ids (ids from the node up to root_id; NULL for cycles).
     """
-    spark = nodes.sparkSession
-    sess.checkpoint_root(spark)
     ids = nodes.select("id").distinct()
     # Each state row: the node, how far it has walked, the last existing
     # node reached, the next pointer to follow and the ids seen on the way.
@@ -66,7 +64,7 @@ def walk_parents(nodes: DataFrame) -> DataFrame:
     known = ids.withColumnRenamed("id", "k")
     done = None
     while True:
-        state = state.checkpoint()
+        state = sess.materialize(state)
         # Rows whose next pointer is NULL are finished at a root; rows whose
         # next pointer names no node are finished as dangling; rows whose
         # next pointer is already on the path are in a cycle.
@@ -83,7 +81,7 @@ def walk_parents(nodes: DataFrame) -> DataFrame:
             "at", "depth", "path",
         )
         done = finished if done is None else done.unionByName(finished)
-        done = done.checkpoint()
+        done = sess.materialize(done)
         active = with_flags.filter(
             F.col("next").isNotNull() & F.col("_exists") & ~F.array_contains("path", F.col("next"))
         ).drop("_exists")

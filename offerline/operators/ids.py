@@ -63,16 +63,16 @@ def max_id(df: DataFrame, column: str = "id") -> int:
 def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order``, which must be a total order.
 
-    The sorted data is range-partitioned across tasks and checkpointed to
-    the shared checkpoint folder, so that partition contents are fixed.
-    Each partition's row count (one row per partition, a bounded table that
-    is safe to broadcast) gives its starting offset, and rows are numbered
-    by their place within the partition.
+    The data is range-partitioned and sorted across tasks; each row records
+    its partition and its place in the partition, and the result is written
+    to the shared checkpoint folder so that these tags are fixed. Each
+    partition's row count (one row per partition, a table bounded by the
+    partition count and so safe to broadcast) gives its starting offset.
     """
-    sess.checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
+    tagged = sess.materialize(
+        df.orderBy(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
     )
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = sizes.select(

@@ -286,7 +286,7 @@ def ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _pure(spark: SparkSession, tables_dir: str):
     tables = Tables(spark, tables_dir)
-    obs = ob.build(tables.feed_pages, tables.offer_responses)
+    obs = sess.materialize(ob.build(tables.feed_pages, tables.offer_responses))
     return tables, obs, ob.accepted(obs)
 
 

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerline import session as sess
 from offerline.operators import observations as ob
 from offerline.operators.graph import connected_components
 from offerline.sources import photos
@@ -114,5 +115,5 @@ def photo_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    acc = ob.accepted(ob.build(t.feed_pages, t.offer_responses))
+    acc = ob.accepted(sess.materialize(ob.build(t.feed_pages, t.offer_responses)))
     return item_clusters(acc, t.stored_items, t.photo_files)

@@ -113,11 +113,41 @@ OFFER = T.StructType([
 # A detail response body is a JSON array of offers.
 OFFER_ARRAY = T.ArrayType(OFFER)
 
+# The fields jobs read. Parsing with this narrower schema skips the rest of
+# each offer (marketing text, limits, offer-level photos) while tokenising.
+_READ_OFFER_FIELDS = {
+    "Id", "OfferId", "FullTitle", "BrandName", "Url", "Features", "Specs", "WriteUpBody",
+    "WriteupBody", "StartDate", "EndDate", "IsSoldOut", "Categories", "Items", "ShippingMethods",
+}
+_READ_VARIANT = T.StructType([
+    T.StructField("Id", T.StringType()),
+    T.StructField("Asin", T.StringType()),
+    T.StructField("ListPrice", PRICE),
+    T.StructField("SalePrice", PRICE),
+    T.StructField("Attributes", T.ArrayType(ATTRIBUTE)),
+    T.StructField("Photos", T.ArrayType(T.StructType([T.StructField("Url", T.StringType())]))),
+])
+_READ_SHIPPING = T.StructType([
+    T.StructField("ExcludePOBox", T.BooleanType()),
+    T.StructField("ExcludedStates", T.ArrayType(T.StringType())),
+])
+OFFER_READ = T.StructType([
+    T.StructField(
+        f.name,
+        T.ArrayType(_READ_VARIANT) if f.name == "Items"
+        else T.ArrayType(_READ_SHIPPING) if f.name == "ShippingMethods"
+        else f.dataType,
+    )
+    for f in OFFER.fields
+    if f.name in _READ_OFFER_FIELDS
+])
+OFFER_READ_ARRAY = T.ArrayType(OFFER_READ)
+
 # Field names are resolved without regard to case, so after parsing the two
 # spellings of the body field are told apart by renaming the second one.
 OFFER_RESOLVED = T.StructType([
     T.StructField("WriteupBodyAlt" if f.name == "WriteupBody" else f.name, f.dataType)
-    for f in OFFER.fields
+    for f in OFFER_READ.fields
 ])
 OFFER_RESOLVED_ARRAY = T.ArrayType(OFFER_RESOLVED)
 

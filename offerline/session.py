@@ -49,3 +49,17 @@ def new_run_dir(root: str, kind: str) -> str:
     """A fresh, never reused folder below ``root`` for one job run."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{root.rstrip('/')}/{kind}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` below the shared checkpoint folder and return it read back.
+
+    Used where one expensive intermediate (parsed observations, a loop's
+    state) feeds many branches or rounds: it is computed once, and a lost
+    executor resumes from the written files instead of the raw landings.
+    Unlike ``DataFrame.checkpoint`` this computes the data a single time.
+    """
+    spark = df.sparkSession
+    folder = new_run_dir(checkpoint_root(spark), "materialized")
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)

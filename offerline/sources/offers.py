@@ -26,7 +26,7 @@ def parse_responses(landings: DataFrame) -> DataFrame:
     body must also start with ``[``.
     """
     parsed = landings.withColumn(
-        "offers", F.from_json("body", schemas.OFFER_ARRAY).cast(schemas.OFFER_RESOLVED_ARRAY)
+        "offers", F.from_json("body", schemas.OFFER_READ_ARRAY).cast(schemas.OFFER_RESOLVED_ARRAY)
     )
     is_array = F.ltrim(F.col("body")).startswith("[") & F.col("offers").isNotNull()
     return parsed.withColumn("good", (F.col("status") == 200) & F.coalesce(is_array, F.lit(False)))
