@@ -10,14 +10,21 @@ the check and the re-serialisation run in an Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
+# Executors run this module's UDFs without having the package installed:
+# the functions travel by value with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _reject_constant(name: str):
     raise ValueError(f"not a JSON value: {name}")
 

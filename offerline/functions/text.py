@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
+# Executors run this module's UDFs without having the package installed:
+# the functions travel by value with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _fold(label: str | None) -> str | None:
     if label is None:
         return None

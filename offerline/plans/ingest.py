@@ -267,9 +267,13 @@ def run_ingest(
     outputs["quarantine"] = ob.quarantine(obs)
     outputs["ingest_counts"] = all_counts(stored, acc, obs, result)
     if photo_landings is not None:
-        from offerline.plans.photos import photo_fetch
+        from offerline.plans.photos import missing_photos, photo_fetch, write_photo_files
 
-        outputs["photos"] = photo_fetch(acc, photo_landings)
+        fetched = sess.materialize(photo_fetch(acc, photo_landings))
+        outputs["photos"] = fetched.drop("content")
+        outputs["missing_photos"] = missing_photos(fetched)
+        # Writing this table writes the photo files themselves.
+        outputs["photo_files_written"] = write_photo_files(fetched, out_dir)
     return write_snapshot(spark, outputs, out_dir)
 
 

@@ -37,6 +37,8 @@ def photo_fetch(acc: DataFrame, photo_landings: DataFrame) -> DataFrame:
 
 
 def _writer(folder: str):
+    # Defined inside the function so that it travels by value with the
+    # task and executors need no copy of the package.
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
