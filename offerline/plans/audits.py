@@ -123,21 +123,26 @@ def duplicate_landings(tables: Tables) -> DataFrame:
     return pages.unionByName(responses).unionByName(photo)
 
 
-def run_starts(feed_landings: DataFrame) -> DataFrame:
-    """Per run: its start (earliest page landing) and the start of the next
-    run of the same shard (run_id mod 1000)."""
+def run_starts(feed_landings: DataFrame, other_runs: DataFrame | None = None) -> DataFrame:
+    """Per run: the start of the next run of the same shard (run_id mod
+    1000), that is the earliest page landing of the smallest larger run_id
+    that has page landings. ``other_runs`` adds runs known only from other
+    tables, so that their landings can be late too."""
     starts = feed_landings.groupBy("run_id").agg(F.min("fetched_at").alias("start"))
-    nxt = Window.partitionBy(F.col("run_id") % 1000).orderBy("run_id")
-    return starts.select(
-        "run_id", "start", F.lead("start").over(nxt).alias("next_start"),
+    runs = starts.select("run_id")
+    if other_runs is not None:
+        runs = runs.unionByName(other_runs.select("run_id")).distinct()
+    following = Window.partitionBy(F.col("run_id") % 1000).orderBy("run_id").rowsBetween(1, Window.unboundedFollowing)
+    return runs.join(starts, "run_id", "left").select(
+        "run_id", "start", F.first("start", ignorenulls=True).over(following).alias("next_start"),
     )
 
 
 def late_landings(tables: Tables) -> DataFrame:
     """Landings at or after the start of the same shard's next pull."""
-    nexts = run_starts(tables.feed_pages).filter(F.col("next_start").isNotNull()).select(
-        "run_id", "next_start"
-    )
+    nexts = run_starts(tables.feed_pages, tables.offer_responses).filter(
+        F.col("next_start").isNotNull()
+    ).select("run_id", "next_start")
     pages = tables.feed_pages.select(
         F.lit("feed_pages").alias("source_table"), "run_id", "page",
         F.lit(None).cast("int").alias("batch"), "fetched_at", "status",

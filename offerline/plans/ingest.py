@@ -303,7 +303,7 @@ def upsert_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_deals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored deals after merging every accepted observation."""
     tables, _, acc = _pure(spark, tables_dir)
-    items = merge.upsert_items(tables.stored_items, ob.item_rows(acc))
+    items = sess.materialize(merge.upsert_items(tables.stored_items, ob.item_rows(acc)))
     return merge.upsert_deals(tables.stored_deals, ob.deal_rows(acc), items)
 
 
@@ -324,8 +324,8 @@ def ensure_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_item_brands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item-brand links after the latest branded observation of each item."""
     tables, _, acc = _pure(spark, tables_dir)
-    items = merge.upsert_items(tables.stored_items, ob.item_rows(acc))
-    brands = merge.upsert_brands(tables.stored_brands, ob.brand_rows(acc))
+    items = sess.materialize(merge.upsert_items(tables.stored_items, ob.item_rows(acc)))
+    brands = sess.materialize(merge.upsert_brands(tables.stored_brands, ob.brand_rows(acc)))
     return merge.upsert_item_brands(
         tables.stored_item_brands, ob.brand_rows(acc), items, brands
     ).select(*merge.ITEM_BRAND_COLUMNS)
@@ -334,9 +334,9 @@ def upsert_item_brands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deal-category links after adding the observed pairs."""
     tables, _, acc = _pure(spark, tables_dir)
-    items = merge.upsert_items(tables.stored_items, ob.item_rows(acc))
-    deals = merge.upsert_deals(tables.stored_deals, ob.deal_rows(acc), items)
-    categories = merge.ensure_categories(tables.stored_categories, ob.category_rows(acc))
+    items = sess.materialize(merge.upsert_items(tables.stored_items, ob.item_rows(acc)))
+    deals = sess.materialize(merge.upsert_deals(tables.stored_deals, ob.deal_rows(acc), items))
+    categories = sess.materialize(merge.ensure_categories(tables.stored_categories, ob.category_rows(acc)))
     return merge.link_categories(
         tables.stored_deal_categories, ob.category_rows(acc), deals, categories
     ).select(*merge.LINK_COLUMNS)
@@ -346,7 +346,7 @@ def ingest_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What one ingest inserts, updates and leaves unchanged, per table."""
     tables, obs, acc = _pure(spark, tables_dir)
     stored = stored_tables(tables)
-    result = merge_all(stored, acc)
+    result = merge_all(stored, acc, None, lambda name, df: sess.materialize(df))
     return all_counts(stored, acc, obs, result)
 
 
