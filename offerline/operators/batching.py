@@ -43,3 +43,26 @@ def cap_offers(batches: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
         .filter(F.col("offers_before") < cap)
         .select("run_id", "page", "batch", "size", "offers_before")
     )
+
+
+def batch_offers_sql(scan_sql: str) -> str:
+    """Reference SQL (DuckDB) for the batches of a feed scan given as SQL."""
+    return f"""
+WITH scan AS ({scan_sql})
+SELECT run_id, page, CAST(pos // {BATCH_SIZE} AS INTEGER) AS batch,
+       list(offer_id ORDER BY pos) AS offer_ids, CAST(count(*) AS INTEGER) AS size
+FROM scan GROUP BY run_id, page, pos // {BATCH_SIZE}
+"""
+
+
+def cap_offers_sql(scan_sql: str, cap: int = DEFAULT_CAP) -> str:
+    """Reference SQL (DuckDB) for the batches admitted by the cap."""
+    return f"""
+WITH batches AS ({batch_offers_sql(scan_sql)}), counted AS (
+    SELECT run_id, page, batch, size,
+           CAST(coalesce(sum(size) OVER (PARTITION BY run_id ORDER BY page, batch
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS offers_before
+    FROM batches
+)
+SELECT * FROM counted WHERE offers_before < {cap}
+"""

@@ -116,3 +116,44 @@ def claimed_pages(landings: DataFrame) -> DataFrame:
     return used.filter(F.col("page") == 1).select(
         "run_id", F.col("doc")["TotalPages"].alias("claimed_pages")
     )
+
+
+# Reference SQL (DuckDB) for the feed scan: earliest good landing per page,
+# pages below each pull's first unusable page, one row per entry.
+FEED_SCAN_SQL = """
+WITH good AS (
+    SELECT run_id, page, fetched_at, body FROM feed_pages
+    WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END
+), used AS (
+    SELECT run_id, page, fetched_at, body FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id, page ORDER BY fetched_at) AS rn FROM good
+    ) WHERE rn = 1
+), usable AS (
+    SELECT run_id, page FROM used
+    WHERE page >= 1 AND json_type(body, '$.Items') = 'ARRAY' AND json_array_length(body, '$.Items') > 0
+), stops AS (
+    SELECT u.run_id, min(u.page + 1) AS stop_page
+    FROM usable u LEFT JOIN usable n ON n.run_id = u.run_id AND n.page = u.page + 1
+    WHERE n.page IS NULL GROUP BY u.run_id
+), kept AS (
+    SELECT u.run_id, u.page FROM usable u JOIN stops s USING (run_id)
+    WHERE u.page < s.stop_page AND EXISTS (SELECT 1 FROM usable f WHERE f.run_id = u.run_id AND f.page = 1)
+), elements AS (
+    SELECT p.run_id, p.page, CAST(i AS INTEGER) AS pos, p.fetched_at AS observed_at,
+           json_extract(p.body, '$.Items[' || i || ']') AS e
+    FROM used p JOIN kept USING (run_id, page),
+         range(CAST(json_array_length(p.body, '$.Items') AS BIGINT)) t(i)
+)
+SELECT run_id, page, pos, observed_at,
+       e->>'OfferId' AS offer_id, e->>'Title' AS title, e->>'Condition' AS condition,
+       e->>'Url' AS url, e->>'Photo' AS photo,
+       from_json(e->'Categories', '["VARCHAR"]') AS categories,
+       e->>'StartDate' AS start_date, e->>'EndDate' AS end_date,
+       CAST(e->'ListPrice'->>'Minimum' AS DECIMAL(18,6)) AS list_price_min,
+       CAST(e->'ListPrice'->>'Maximum' AS DECIMAL(18,6)) AS list_price_max,
+       CAST(e->'SalePrice'->>'Minimum' AS DECIMAL(18,6)) AS sale_price_min,
+       CAST(e->'SalePrice'->>'Maximum' AS DECIMAL(18,6)) AS sale_price_max,
+       CAST(e->>'IsSoldOut' AS BOOLEAN) AS is_sold_out,
+       CAST(e->>'IsFeatured' AS BOOLEAN) AS is_featured
+FROM elements
+"""

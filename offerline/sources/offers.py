@@ -136,3 +136,43 @@ def offer_lookup(landings: DataFrame) -> DataFrame:
             "last_status",
         )
     )
+
+
+# Reference SQL (DuckDB) for the offer scan: earliest good landing per
+# request, one row per element of its array.
+OFFER_SCAN_SQL = """
+WITH good AS (
+    SELECT run_id, page, batch, fetched_at, body FROM offer_responses
+    WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE FALSE END
+), used AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id, page, batch ORDER BY fetched_at) AS rn FROM good
+    ) WHERE rn = 1
+), elements AS (
+    SELECT run_id, page, batch, CAST(i AS INTEGER) AS idx, json_extract(body, '$[' || i || ']') AS e
+    FROM used, range(CAST(json_array_length(body) AS BIGINT)) t(i)
+)
+SELECT run_id, page, batch, idx, e->>'Id' AS id, e->>'OfferId' AS offer_id,
+       e->>'FullTitle' AS full_title, e->>'BrandName' AS brand_name, e->>'Url' AS url,
+       coalesce(e->>'WriteUpBody', e->>'WriteupBody') AS description,
+       e->>'Features' AS features, e->>'Specs' AS specs,
+       e->>'StartDate' AS start_date, e->>'EndDate' AS end_date,
+       CAST(e->>'IsSoldOut' AS BOOLEAN) AS is_sold_out,
+       from_json(e->'Categories', '["VARCHAR"]') AS categories,
+       CAST(CASE WHEN json_type(e, '$.Items') = 'ARRAY' THEN json_array_length(e, '$.Items') ELSE 0 END
+            AS INTEGER) AS n_variants
+FROM elements
+"""
+
+# Reference SQL (DuckDB) for detail requests that never succeeded.
+FAILED_REQUESTS_SQL = """
+WITH marked AS (
+    SELECT *, coalesce(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY'
+                                               ELSE FALSE END, FALSE) AS good
+    FROM offer_responses
+)
+SELECT run_id, page, batch, CAST(count(*) AS INTEGER) AS attempts,
+       list(status ORDER BY fetched_at, status) AS statuses,
+       arg_max(requested, fetched_at) AS requested
+FROM marked GROUP BY run_id, page, batch HAVING NOT bool_or(good)
+"""
