@@ -287,3 +287,78 @@ def normalize_timestamps(obs: DataFrame) -> DataFrame:
     rows = obs.select(*SEQ, fields.alias("f")).select(*SEQ, "f.field", "f.raw")
     ts = normalize_timestamp("raw")
     return rows.withColumn("ts", ts).withColumn("text", timestamp_text("ts"))
+
+
+def _observations_sql() -> str:
+    from offerline.sources.feed import FEED_SCAN_SQL
+
+    return f"""
+WITH scan AS ({FEED_SCAN_SQL}),
+good AS (
+    SELECT run_id, page, batch, fetched_at, body FROM offer_responses
+    WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE FALSE END
+), used AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id, page, batch ORDER BY fetched_at) AS rn FROM good
+    ) WHERE rn = 1
+), elements AS (
+    SELECT run_id, page, batch, i AS idx, json_extract(body, '$[' || i || ']') AS e
+    FROM used, range(CAST(json_array_length(body) AS BIGINT)) t(i)
+), details AS (
+    SELECT * FROM (
+        SELECT run_id, e->>'Id' AS id, e,
+               row_number() OVER (PARTITION BY run_id, e->>'Id' ORDER BY page DESC, batch DESC, idx DESC) AS rn
+        FROM elements WHERE e->>'Id' IS NOT NULL
+    ) WHERE rn = 1
+), joined AS (
+    SELECT s.*, d.e, d.id IS NOT NULL AS has_detail
+    FROM scan s LEFT JOIN details d ON d.run_id = s.run_id AND d.id = s.offer_id
+), obs AS (
+    SELECT run_id, page, pos, observed_at, has_detail,
+           CASE WHEN has_detail THEN coalesce(e->>'OfferId', offer_id) ELSE offer_id END AS offer_id,
+           coalesce(e->>'FullTitle', title) AS title,
+           coalesce(e->>'StartDate', start_date) AS start_date,
+           coalesce(e->>'EndDate', end_date) AS end_date,
+           coalesce(CAST(e->>'IsSoldOut' AS BOOLEAN), is_sold_out) AS is_sold_out,
+           coalesce(from_json(e->'Categories', '["VARCHAR"]'), categories) AS categories,
+           e->>'BrandName' AS brand_name,
+           coalesce(e->>'WriteUpBody', e->>'WriteupBody') AS description,
+           e->>'Features' AS features, e->>'Specs' AS specs, e->>'Url' AS source_url,
+           e->>'FullTitle' AS detail_title,
+           CASE WHEN json_type(e, '$.Items') = 'ARRAY' THEN json_array_length(e, '$.Items') ELSE 0 END AS n_variants,
+           e->>'$.Items[0].Id' AS item_id,
+           e->>'$.Items[0].Asin' AS asin,
+           coalesce(json_type(e, '$.Items[0].Photos'), 'NULL') = 'NULL' AS photos_null,
+           coalesce(json_type(e, '$.Items[0].Attributes'), 'NULL') = 'NULL' AS attributes_null,
+           from_json(e->'$.Items[0].Attributes', '[{{"Key":"VARCHAR","Value":"VARCHAR"}}]') AS attrs
+    FROM joined
+), checked AS (
+    SELECT *,
+           nullif(list_filter(attrs, lambda a: a.Key = 'Condition')[1].Value, '') AS condition,
+           nullif(list_filter(attrs, lambda a: a.Key = 'Color')[1].Value, '') AS color
+    FROM obs
+)
+SELECT *,
+       CASE
+           WHEN NOT has_detail THEN 'no_detail'
+           WHEN offer_id IS NULL OR offer_id = '' THEN 'no_key'
+           WHEN n_variants = 0 THEN 'no_variant'
+           WHEN item_id IS NULL OR item_id = '' THEN 'no_item_key'
+           WHEN photos_null THEN 'no_photos'
+           WHEN attributes_null THEN 'no_attributes'
+           WHEN length(item_id) > 50 OR length(condition) > 50 OR length(asin) > 50
+                OR length(color) > 50 OR length(detail_title) > 300 OR length(source_url) > 500
+                OR length(offer_id) > 36 THEN 'schema'
+       END AS reason
+FROM checked
+"""
+
+
+# Reference SQL (DuckDB) for the observation jobs, built on the feed scan.
+FEED_DETAIL_JOIN_SQL = f"""
+SELECT {", ".join(FEED_DETAIL_COLUMNS)} FROM ({_observations_sql()})
+"""
+
+QUARANTINE_SQL = f"""
+SELECT run_id, page, pos, offer_id, reason FROM ({_observations_sql()}) WHERE reason IS NOT NULL
+"""

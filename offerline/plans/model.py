@@ -74,7 +74,7 @@ def offer_examples(acc: DataFrame, feed_landings: DataFrame) -> DataFrame:
         F.coalesce(F.hour(start_ts), F.lit(0)).cast("double").alias("start_hour"),
         F.coalesce(F.col("is_sold_out"), F.lit(False)).cast("double").alias("first_sold_out_flag"),
     )
-    return life.join(features, "offer_id").join(F.broadcast(held_out_runs(feed_landings)), "first_run", "left").withColumn(
+    return life.join(features, "offer_id").join(held_out_runs(feed_landings), "first_run", "left").withColumn(
         "held_out", F.coalesce("held_out", F.lit(False))
     )
 
