@@ -330,7 +330,8 @@ good AS (
            e->>'$.Items[0].Asin' AS asin,
            coalesce(json_type(e, '$.Items[0].Photos'), 'NULL') = 'NULL' AS photos_null,
            coalesce(json_type(e, '$.Items[0].Attributes'), 'NULL') = 'NULL' AS attributes_null,
-           from_json(e->'$.Items[0].Attributes', '[{{"Key":"VARCHAR","Value":"VARCHAR"}}]') AS attrs
+           from_json(e->'$.Items[0].Attributes', '[{{"Key":"VARCHAR","Value":"VARCHAR"}}]') AS attrs,
+           e AS e_full
     FROM joined
 ), checked AS (
     SELECT *,
@@ -362,3 +363,69 @@ SELECT {", ".join(FEED_DETAIL_COLUMNS)} FROM ({_observations_sql()})
 QUARANTINE_SQL = f"""
 SELECT run_id, page, pos, offer_id, reason FROM ({_observations_sql()}) WHERE reason IS NOT NULL
 """
+
+
+def _iso_timestamp_sql(raw: str) -> str:
+    """DuckDB expression of the ISO date rule applied to the SQL text ``raw``."""
+    pattern = r"^(\d{4})-(\d{2})-(\d{2})(T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)?$"
+
+    def part(group: int) -> str:
+        return f"regexp_extract({raw}, '{pattern}', {group})"
+
+    return (
+        f"CASE WHEN regexp_full_match({raw}, '{pattern}') THEN CAST(try_strptime("
+        f"{part(1)} || '-' || {part(2)} || '-' || {part(3)} || 'T' || "
+        f"CASE WHEN {part(5)} = '' THEN '00:00:00' ELSE {part(5)} || ':' || {part(6)} || ':' || {part(7)} END || "
+        f"CASE WHEN {part(9)} IN ('', 'Z') THEN '+00:00' ELSE {part(9)} END, "
+        f"'%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMPTZ) END"
+    )
+
+
+def _accepted_sql() -> str:
+    return f"SELECT * FROM ({_observations_sql()}) WHERE reason IS NULL"
+
+
+ITEM_ROWS_SQL = f"""
+WITH acc AS ({_accepted_sql()}), photos AS (
+    SELECT a.*, from_json(a.e_photos, '[{{"Url":"VARCHAR"}}]') AS photo_list FROM (
+        SELECT *, json_extract(e_full, '$.Items[0].Photos') AS e_photos FROM acc
+    ) a
+)
+SELECT run_id, page, pos, item_id AS source_item_id, detail_title AS title,
+       nullif(description, '') AS description, condition,
+       to_json(list_transform(range(CAST(len(photo_list) AS BIGINT)),
+               lambda i: 'images/' || item_id || '_photo' || CAST(i AS VARCHAR) || '.jpg')) AS image_url,
+       source_url,
+       {_iso_timestamp_sql("start_date")} AS source_start_date,
+       {_iso_timestamp_sql("end_date")} AS source_end_date,
+       asin, color, nullif(features, '') AS features, nullif(specs, '') AS specs
+FROM photos
+"""
+
+DEAL_ROWS_SQL = f"""
+WITH acc AS ({_accepted_sql()}), priced AS (
+    SELECT *, CAST(e_full->>'$.Items[0].ListPrice' AS DECIMAL(18,6)) AS l,
+              CAST(e_full->>'$.Items[0].SalePrice' AS DECIMAL(18,6)) AS s
+    FROM acc
+)
+SELECT run_id, page, pos, offer_id AS source_offer_id, item_id AS source_item_id,
+       {_iso_timestamp_sql("start_date")} AS timestamp_inserted,
+       CASE WHEN is_sold_out THEN 'sold out' ELSE 'live' END AS status,
+       TRY_CAST(round(CASE WHEN l IS NULL OR l = 0 THEN s ELSE l END, 0) AS DECIMAL(10,0)) AS price_expected,
+       TRY_CAST(round(s, 0) AS DECIMAL(10,0)) AS price_discounted,
+       {_iso_timestamp_sql("end_date")} AS timestamp_expires,
+       TRY_CAST(round(l, 2) AS DECIMAL(10,2)) AS list_price,
+       TRY_CAST(round(s, 2) AS DECIMAL(10,2)) AS sale_price
+FROM priced
+"""
+
+NORMALIZE_TIMESTAMPS_SQL = f"""
+WITH o AS ({_observations_sql()}), fields AS (
+    SELECT run_id, page, pos, 'start_date' AS field, start_date AS raw FROM o
+    UNION ALL
+    SELECT run_id, page, pos, 'end_date', end_date FROM o
+), parsed AS (SELECT *, {_iso_timestamp_sql("raw")} AS ts FROM fields)
+SELECT run_id, page, pos, field, raw, ts,
+       coalesce(strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), '0000-00-00 00:00:00') AS text
+FROM parsed
+"""
