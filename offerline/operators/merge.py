@@ -260,3 +260,98 @@ def derive_deal_brands(deals: DataFrame, item_brands: DataFrame) -> DataFrame:
         .join(links, "id_items")
         .select("id_deals", "id_brands").distinct()
     )
+
+
+def _merge_sql():
+    from offerline.operators.observations import DEAL_ROWS_SQL, ITEM_ROWS_SQL, _accepted_sql
+
+    key = "lower(strip_accents(rtrim({0}, ' ')))"
+    items = f"""
+WITH rows AS ({ITEM_ROWS_SQL}),
+winners AS (
+    SELECT source_item_id,
+           arg_max(struct_pack(title, description, condition, image_url, source_url, source_start_date,
+                               source_end_date, asin, color, features, specs), (run_id, page, pos)) AS w,
+           min((run_id, page, pos)) AS first_seq
+    FROM rows WHERE source_item_id IS NOT NULL GROUP BY source_item_id
+), updated AS (
+    SELECT s.id, s.timestamp_inserted, s.source_item_id,
+           {", ".join(f"CASE WHEN w.source_item_id IS NULL THEN s.{c} ELSE w.w.{c} END AS {c}"
+                      for c in ITEM_VALUE_COLUMNS)}
+    FROM stored_items s LEFT JOIN winners w ON w.source_item_id = s.source_item_id
+), inserted AS (
+    SELECT (SELECT coalesce(max(id), 0) FROM stored_items) + row_number() OVER (ORDER BY first_seq) AS id,
+           CAST(NULL AS TIMESTAMPTZ) AS timestamp_inserted, source_item_id,
+           {", ".join(f"w.{c} AS {c}" for c in ITEM_VALUE_COLUMNS)}
+    FROM winners WHERE source_item_id NOT IN (SELECT source_item_id FROM stored_items WHERE source_item_id IS NOT NULL)
+)
+SELECT * FROM updated UNION ALL SELECT * FROM inserted
+"""
+    deals = f"""
+WITH items AS ({items}),
+item_ids AS (SELECT source_item_id, min(id) AS id_items FROM items WHERE source_item_id IS NOT NULL GROUP BY 1),
+rows AS ({DEAL_ROWS_SQL}),
+winners AS (
+    SELECT source_offer_id,
+           arg_max(struct_pack(status, price_expected, price_discounted, timestamp_expires, list_price, sale_price),
+                   (run_id, page, pos)) AS l,
+           arg_min(struct_pack(source_item_id, timestamp_inserted), (run_id, page, pos)) AS f,
+           min((run_id, page, pos)) AS first_seq
+    FROM rows WHERE source_offer_id IS NOT NULL GROUP BY source_offer_id
+), updated AS (
+    SELECT s.id, s.source_offer_id, s.id_items, s.timestamp_inserted,
+           {", ".join(f"CASE WHEN w.source_offer_id IS NULL THEN s.{c} ELSE w.l.{c} END AS {c}"
+                      for c in DEAL_LAST_COLUMNS)}
+    FROM stored_deals s LEFT JOIN winners w ON w.source_offer_id = s.source_offer_id
+), inserted AS (
+    SELECT (SELECT coalesce(max(id), 0) FROM stored_deals) + row_number() OVER (ORDER BY first_seq) AS id,
+           w.source_offer_id, ii.id_items, w.f.timestamp_inserted AS timestamp_inserted,
+           {", ".join(f"w.l.{c} AS {c}" for c in DEAL_LAST_COLUMNS)}
+    FROM winners w LEFT JOIN item_ids ii ON ii.source_item_id = w.f.source_item_id
+    WHERE w.source_offer_id NOT IN (SELECT source_offer_id FROM stored_deals WHERE source_offer_id IS NOT NULL)
+), deals AS (SELECT * FROM updated UNION ALL SELECT * FROM inserted)
+SELECT d.id, d.source_offer_id, d.id_items, k.source_item_id, d.timestamp_inserted,
+       {", ".join("d." + c for c in DEAL_LAST_COLUMNS)}
+FROM deals d LEFT JOIN (SELECT id, min(source_item_id) AS source_item_id FROM items GROUP BY id) k ON k.id = d.id_items
+"""
+    brands = f"""
+WITH acc AS ({_accepted_sql()}),
+rows AS (SELECT run_id, page, pos, brand_name AS brand, {key.format("brand_name")} AS brand_key
+         FROM acc WHERE brand_name <> ''),
+winners AS (SELECT brand_key, arg_max(brand, (run_id, page, pos)) AS latest, min((run_id, page, pos)) AS first_seq
+            FROM rows GROUP BY brand_key),
+stored AS (SELECT *, {key.format("label")} AS label_key FROM stored_brands),
+updated AS (
+    SELECT s.id, CASE WHEN w.brand_key IS NULL THEN s.label ELSE w.latest END AS label, s.label_key,
+           s.website, s.relationship
+    FROM stored s LEFT JOIN winners w ON w.brand_key = s.label_key
+), inserted AS (
+    SELECT (SELECT coalesce(max(id), 0) FROM stored_brands) + row_number() OVER (ORDER BY first_seq) AS id,
+           latest AS label, brand_key AS label_key, CAST(NULL AS VARCHAR) AS website,
+           CAST(NULL AS VARCHAR) AS relationship
+    FROM winners WHERE brand_key NOT IN (SELECT label_key FROM stored WHERE label_key IS NOT NULL)
+)
+SELECT * FROM updated UNION ALL SELECT * FROM inserted
+"""
+    categories = f"""
+WITH acc AS ({_accepted_sql()}),
+rows AS (
+    SELECT run_id, page, pos, CAST(u.i - 1 AS INTEGER) AS idx, categories[u.i] AS label
+    FROM acc, (SELECT unnest(range(1, CAST(len(categories) AS BIGINT) + 1)) AS i) u
+    WHERE categories[u.i] IS NOT NULL
+), keyed AS (SELECT *, {key.format("label")} AS label_key FROM rows),
+firsts AS (SELECT label_key, arg_min(label, (run_id, page, pos, idx)) AS first_label,
+                  min((run_id, page, pos, idx)) AS first_seq FROM keyed GROUP BY label_key),
+stored AS (SELECT *, {key.format("label")} AS label_key FROM stored_categories)
+SELECT id, label, label_key, id_parent_category FROM stored
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM stored_categories) + row_number() OVER (ORDER BY first_seq),
+       first_label, label_key, CAST(NULL AS BIGINT)
+FROM firsts WHERE label_key NOT IN (SELECT label_key FROM stored WHERE label_key IS NOT NULL)
+"""
+    return items, deals, brands, categories
+
+
+# Reference SQL (DuckDB) for the merges, built on the observation SQL. The
+# label key is modelled as lower(strip_accents(rtrim(label))).
+UPSERT_ITEMS_SQL, UPSERT_DEALS_SQL, UPSERT_BRANDS_SQL, ENSURE_CATEGORIES_SQL = _merge_sql()
