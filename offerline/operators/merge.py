@@ -263,7 +263,7 @@ def derive_deal_brands(deals: DataFrame, item_brands: DataFrame) -> DataFrame:
 
 
 def _merge_sql():
-    from offerline.operators.observations import DEAL_ROWS_SQL, ITEM_ROWS_SQL, _accepted_sql
+    from offerline.operators.observations import DEAL_ROWS_SQL, ITEM_ROWS_SQL, accepted_sql
 
     key = "lower(strip_accents(rtrim({0}, ' ')))"
     items = f"""
@@ -315,7 +315,7 @@ SELECT d.id, d.source_offer_id, d.id_items, k.source_item_id, d.timestamp_insert
 FROM deals d LEFT JOIN (SELECT id, min(source_item_id) AS source_item_id FROM items GROUP BY id) k ON k.id = d.id_items
 """
     brands = f"""
-WITH acc AS ({_accepted_sql()}),
+WITH acc AS ({accepted_sql()}),
 rows AS (SELECT run_id, page, pos, brand_name AS brand, {key.format("brand_name")} AS brand_key
          FROM acc WHERE brand_name <> ''),
 winners AS (SELECT brand_key, arg_max(brand, (run_id, page, pos)) AS latest, min((run_id, page, pos)) AS first_seq
@@ -334,7 +334,7 @@ updated AS (
 SELECT * FROM updated UNION ALL SELECT * FROM inserted
 """
     categories = f"""
-WITH acc AS ({_accepted_sql()}),
+WITH acc AS ({accepted_sql()}),
 rows AS (
     SELECT run_id, page, pos, CAST(u.i - 1 AS INTEGER) AS idx, categories[u.i] AS label
     FROM acc, (SELECT unnest(range(1, CAST(len(categories) AS BIGINT) + 1)) AS i) u

@@ -381,12 +381,13 @@ def _iso_timestamp_sql(raw: str) -> str:
     )
 
 
-def _accepted_sql() -> str:
+def accepted_sql() -> str:
+    """Reference SQL (DuckDB) of the accepted observations, wide."""
     return f"SELECT * FROM ({_observations_sql()}) WHERE reason IS NULL"
 
 
 ITEM_ROWS_SQL = f"""
-WITH acc AS ({_accepted_sql()}), photos AS (
+WITH acc AS ({accepted_sql()}), photos AS (
     SELECT a.*, from_json(a.e_photos, '[{{"Url":"VARCHAR"}}]') AS photo_list FROM (
         SELECT *, json_extract(e_full, '$.Items[0].Photos') AS e_photos FROM acc
     ) a
@@ -403,7 +404,7 @@ FROM photos
 """
 
 DEAL_ROWS_SQL = f"""
-WITH acc AS ({_accepted_sql()}), priced AS (
+WITH acc AS ({accepted_sql()}), priced AS (
     SELECT *, CAST(e_full->>'$.Items[0].ListPrice' AS DECIMAL(18,6)) AS l,
               CAST(e_full->>'$.Items[0].SalePrice' AS DECIMAL(18,6)) AS s
     FROM acc

@@ -476,3 +476,133 @@ WHERE timestamp_inserted <= TIMESTAMPTZ '2026-08-15 00:00:00+00'
   AND TIMESTAMPTZ '2026-08-15 00:00:00+00' < timestamp_expires
   AND coalesce(status NOT IN ('expired', 'invalid'), TRUE)
 """
+
+
+def _insight_sql():
+    from offerline.operators.observations import accepted_sql
+
+    acc = f"""acc AS (
+    SELECT *, CAST(e_full->>'$.Items[0].ListPrice' AS DECIMAL(18,6)) AS l,
+              CAST(e_full->>'$.Items[0].SalePrice' AS DECIMAL(18,6)) AS s
+    FROM ({accepted_sql()})
+)"""
+    latest = """latest AS (
+    SELECT offer_id, arg_max(struct_pack(run_id, page, pos, observed_at, is_sold_out, end_date, start_date,
+                                         brand_name, title, categories, l, s, e_full),
+                             (run_id, page, pos)) AS o
+    FROM acc WHERE offer_id IS NOT NULL GROUP BY offer_id
+)"""
+    price_history = f"""
+WITH {acc}, ordered AS (
+    SELECT item_id AS source_item_id, run_id, page, pos, offer_id, s AS sale_price,
+           lag(s) OVER (PARTITION BY item_id ORDER BY run_id, page, pos) AS previous_sale_price,
+           row_number() OVER (PARTITION BY item_id ORDER BY run_id, page, pos) AS n
+    FROM acc
+)
+SELECT source_item_id, run_id, page, pos, offer_id, sale_price,
+       CASE WHEN n > 1 THEN previous_sale_price END AS previous_sale_price
+FROM ordered WHERE n = 1 OR sale_price IS DISTINCT FROM previous_sale_price
+"""
+    price_drops = f"""
+WITH {acc}, ordered AS (
+    SELECT offer_id, run_id, page, pos, s AS new_price,
+           lag(s) OVER (PARTITION BY offer_id ORDER BY run_id, page, pos) AS old_price
+    FROM acc WHERE offer_id IS NOT NULL
+)
+SELECT offer_id, run_id, page, pos, old_price, new_price,
+       CAST(old_price - new_price AS DOUBLE) / CAST(old_price AS DOUBLE) * 100.0 AS drop_pct
+FROM ordered WHERE new_price < old_price
+"""
+    price_bands = f"""
+WITH {acc}, {latest}
+SELECT CASE WHEN o.s >= 1000 THEN 1000 WHEN o.s >= 250 THEN 250 WHEN o.s >= 100 THEN 100
+            WHEN o.s >= 50 THEN 50 WHEN o.s >= 25 THEN 25 WHEN o.s >= 10 THEN 10
+            WHEN o.s >= 0 THEN 0 END AS band_low,
+       count(*) AS offers, sum(CASE WHEN coalesce(o.is_sold_out, FALSE) THEN 1 ELSE 0 END) AS sold_out
+FROM latest GROUP BY 1
+"""
+    deal_lifetimes = f"""
+WITH {acc}, per_offer AS (
+    SELECT offer_id, min(run_id) AS first_run, max(run_id) AS last_run,
+           CAST(count(DISTINCT run_id) AS INTEGER) AS runs_seen,
+           min(observed_at) AS first_seen, max(observed_at) AS last_seen,
+           arg_max(struct_pack(start_date, end_date), (run_id, page, pos)) AS d,
+           min(CASE WHEN is_sold_out THEN observed_at END) AS first_sold_out_seen
+    FROM acc WHERE offer_id IS NOT NULL GROUP BY offer_id
+), parsed AS (
+    SELECT *, {{start}} AS start_ts, {{end}} AS end_ts FROM per_offer
+)
+SELECT offer_id, first_run, last_run, runs_seen, first_seen, last_seen, start_ts, end_ts,
+       first_sold_out_seen, (epoch_us(end_ts) - epoch_us(start_ts)) / 3600000000.0 AS listed_hours
+FROM parsed
+"""
+    from offerline.operators.observations import _iso_timestamp_sql
+
+    deal_lifetimes = deal_lifetimes.replace("{start}", _iso_timestamp_sql("d.start_date")).replace(
+        "{end}", _iso_timestamp_sql("d.end_date"))
+    listing_sessions = f"""
+WITH {acc}, ordered AS (
+    SELECT item_id, observed_at, run_id, page, pos, offer_id,
+           lag(observed_at) OVER (PARTITION BY item_id ORDER BY observed_at, run_id, page, pos) AS prev
+    FROM acc WHERE item_id IS NOT NULL
+), flagged AS (
+    SELECT *, CASE WHEN prev IS NULL OR epoch_us(observed_at) - epoch_us(prev) > 36 * 3600000000 THEN 1 ELSE 0 END AS start
+    FROM ordered
+), numbered AS (
+    SELECT *, sum(start) OVER (PARTITION BY item_id ORDER BY observed_at, run_id, page, pos
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+    FROM flagged
+)
+SELECT item_id AS source_item_id, CAST(session_no AS INTEGER) AS session_no,
+       min(observed_at) AS session_start, max(observed_at) AS session_end,
+       count(*) AS observations, count(DISTINCT offer_id) AS offers
+FROM numbered GROUP BY 1, 2
+"""
+    category_sell_through = f"""
+WITH {acc}, {latest}, life AS (
+    SELECT offer_id, min(CASE WHEN is_sold_out THEN observed_at END) AS sold,
+           arg_max(start_date, (run_id, page, pos)) AS start_raw
+    FROM acc WHERE offer_id IS NOT NULL GROUP BY offer_id
+), keys AS (
+    SELECT DISTINCT l.offer_id, lower(strip_accents(rtrim(c.label, ' '))) AS label_key
+    FROM latest l, (SELECT unnest(l.o.categories) AS label) c WHERE c.label IS NOT NULL
+), joined AS (
+    SELECT k.label_key, life.sold, {_iso_timestamp_sql("life.start_raw")} AS start_ts
+    FROM keys k JOIN life USING (offer_id)
+)
+SELECT label_key, count(*) AS offers, count(sold) AS sold_out,
+       CAST(count(sold) AS DOUBLE) / count(*) AS rate,
+       quantile_disc((epoch_us(sold) - epoch_us(start_ts)) / 3600000000.0, 0.5)
+           FILTER (WHERE sold IS NOT NULL AND start_ts IS NOT NULL) AS median_hours_to_sell
+FROM joined GROUP BY label_key
+"""
+    brand_leaderboard = f"""
+WITH {acc}, rows AS (
+    SELECT run_id, page, pos, offer_id, brand_name AS brand,
+           lower(strip_accents(rtrim(brand_name, ' '))) AS brand_key
+    FROM acc WHERE brand_name <> '' AND offer_id IS NOT NULL
+), sold AS (
+    SELECT offer_id, max(CASE WHEN coalesce(is_sold_out, FALSE) THEN 1 ELSE 0 END) AS s
+    FROM acc WHERE offer_id IS NOT NULL GROUP BY offer_id
+), counts AS (
+    SELECT brand_key, count(*) AS offers, sum(s) AS sold_out
+    FROM (SELECT DISTINCT brand_key, offer_id FROM rows) JOIN sold USING (offer_id) GROUP BY brand_key
+), labels AS (SELECT brand_key, arg_max(brand, (run_id, page, pos)) AS label FROM rows GROUP BY brand_key)
+SELECT CAST(row_number() OVER (ORDER BY offers DESC, brand_key) AS INTEGER) AS rank, brand_key, label,
+       offers, CAST(sold_out AS BIGINT) AS sold_out
+FROM counts JOIN labels USING (brand_key)
+ORDER BY offers DESC, brand_key LIMIT 20
+"""
+    title_terms = f"""
+WITH {acc}, {latest}, terms AS (
+    SELECT offer_id, unnest(regexp_extract_all(lower(o.title), '[\\p{{L}}\\p{{N}}]+')) AS term FROM latest
+)
+SELECT term, count(DISTINCT offer_id) AS offers, count(*) AS occurrences FROM terms GROUP BY term
+"""
+    return (price_history, price_drops, price_bands, deal_lifetimes, listing_sessions,
+            category_sell_through, brand_leaderboard, title_terms)
+
+
+# Reference SQL (DuckDB) for insights over accepted observations.
+(PRICE_HISTORY_SQL, PRICE_DROPS_SQL, PRICE_BANDS_SQL, DEAL_LIFETIMES_SQL, LISTING_SESSIONS_SQL,
+ CATEGORY_SELL_THROUGH_SQL, BRAND_LEADERBOARD_SQL, TITLE_TERMS_SQL) = _insight_sql()
