@@ -396,3 +396,118 @@ UNION ALL
 SELECT 'deals', source_offer_id, list(id ORDER BY id), CAST(count(*) AS INTEGER), min(id)
 FROM stored_deals WHERE source_offer_id IS NOT NULL GROUP BY source_offer_id HAVING count(*) >= 2
 """
+
+
+KEY_SQL = "lower(strip_accents(rtrim({0}, ' ')))"
+
+OFFER_LOOKUP_SQL = """
+WITH marked AS (
+    SELECT *, coalesce(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY'
+                                          ELSE FALSE END, FALSE) AS good
+    FROM offer_responses
+), attempts AS (
+    SELECT run_id, page, batch, CAST(count(*) AS INTEGER) AS attempts,
+           arg_max(status, (fetched_at, status)) AS last_status
+    FROM marked GROUP BY 1, 2, 3
+), used AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, page, batch ORDER BY fetched_at) AS rn
+                   FROM marked WHERE good) WHERE rn = 1
+), returned AS (
+    SELECT DISTINCT run_id, page, batch, json_extract(body, '$[' || i || ']')->>'Id' AS offer_id
+    FROM used, range(CAST(json_array_length(body) AS BIGINT)) t(i)
+), requested AS (
+    SELECT DISTINCT run_id, page, batch, unnest(requested) AS offer_id FROM offer_responses
+)
+SELECT r.run_id, r.page, r.batch, r.offer_id, a.attempts,
+       CASE WHEN f.offer_id IS NOT NULL THEN 'found'
+            WHEN u.run_id IS NOT NULL THEN 'missing' ELSE 'failed' END AS outcome,
+       a.last_status
+FROM requested r
+JOIN attempts a USING (run_id, page, batch)
+LEFT JOIN (SELECT DISTINCT run_id, page, batch FROM used) u USING (run_id, page, batch)
+LEFT JOIN returned f ON f.run_id = r.run_id AND f.page = r.page AND f.batch = r.batch AND f.offer_id = r.offer_id
+WHERE r.offer_id IS NOT NULL
+"""
+
+LATE_LANDINGS_SQL = """
+WITH starts AS (SELECT run_id, min(fetched_at) AS start FROM feed_pages GROUP BY run_id),
+runs AS (SELECT run_id FROM feed_pages UNION SELECT run_id FROM offer_responses),
+nexts AS (
+    SELECT r.run_id, (SELECT s.start FROM starts s WHERE s.run_id % 1000 = r.run_id % 1000
+                      AND s.run_id > r.run_id ORDER BY s.run_id LIMIT 1) AS next_start
+    FROM runs r
+), landings AS (
+    SELECT 'feed_pages' AS source_table, run_id, page, CAST(NULL AS INTEGER) AS batch, fetched_at, status
+    FROM feed_pages
+    UNION ALL
+    SELECT 'offer_responses', run_id, page, batch, fetched_at, status FROM offer_responses
+)
+SELECT l.source_table, l.run_id, l.page, l.batch, l.fetched_at, l.status,
+       CAST(floor((epoch_us(l.fetched_at) - epoch_us(n.next_start)) / 1000000.0) AS BIGINT) AS late_seconds
+FROM landings l JOIN nexts n USING (run_id)
+WHERE n.next_start IS NOT NULL AND l.fetched_at >= n.next_start
+"""
+
+DUPLICATE_LANDINGS_SQL = """
+SELECT 'feed_pages' AS source_table, run_id, page, CAST(NULL AS INTEGER) AS batch, CAST(NULL AS VARCHAR) AS url,
+       CAST(count(*) AS INTEGER) AS landings,
+       CAST(count(*) FILTER (WHERE status = 200) AS INTEGER) AS good,
+       CAST(count(DISTINCT body) AS INTEGER) AS distinct_bodies,
+       CAST(count(*) - count(DISTINCT (fetched_at, status, body)) AS INTEGER) AS exact_repeats
+FROM feed_pages GROUP BY run_id, page HAVING count(*) >= 2
+UNION ALL
+SELECT 'offer_responses', run_id, page, batch, NULL,
+       CAST(count(*) AS INTEGER), CAST(count(*) FILTER (WHERE status = 200) AS INTEGER),
+       CAST(count(DISTINCT body) AS INTEGER),
+       CAST(count(*) - count(DISTINCT (requested, fetched_at, status, body)) AS INTEGER)
+FROM offer_responses GROUP BY run_id, page, batch HAVING count(*) >= 2
+UNION ALL
+SELECT 'photo_files', NULL, NULL, NULL, url,
+       CAST(count(*) AS INTEGER), CAST(count(*) FILTER (WHERE status = 200 AND content IS NOT NULL) AS INTEGER),
+       CAST(count(DISTINCT content) AS INTEGER),
+       CAST(count(*) - count(DISTINCT (fetched_at, status, content_type, content)) AS INTEGER)
+FROM photo_files GROUP BY url HAVING count(*) >= 2
+"""
+
+CATEGORY_TREE_SQL = f"""
+WITH keyed AS (
+    SELECT {KEY_SQL.format("label")} AS label_key FROM stored_categories WHERE label IS NOT NULL
+), parts AS (SELECT label_key, string_split(label_key, '/') AS segs FROM keyed),
+nodes AS (
+    SELECT label_key, array_to_string(segs[1:n], '/') AS path, CAST(n AS INTEGER) AS depth,
+           CASE WHEN n > 1 THEN array_to_string(segs[1:n - 1], '/') END AS parent_path
+    FROM parts, (SELECT unnest(range(1, CAST(len(segs) AS BIGINT) + 1)) AS n)
+)
+SELECT path, parent_path, depth,
+       CAST(count(*) FILTER (WHERE label_key = path) AS INTEGER) AS n_labels,
+       CAST(count(*) AS INTEGER) AS n_under
+FROM nodes GROUP BY path, parent_path, depth
+"""
+
+CATEGORY_ROLLUP_SQL = f"""
+WITH tree AS ({CATEGORY_TREE_SQL}),
+keyed AS (SELECT id, {KEY_SQL.format("label")} AS label_key FROM stored_categories WHERE label IS NOT NULL),
+deals AS (SELECT id, max(CASE WHEN status = 'sold out' THEN 1 ELSE 0 END) AS sold FROM stored_deals GROUP BY id),
+links AS (
+    SELECT DISTINCT l.id_deals, d.sold, k.label_key
+    FROM stored_deal_categories l JOIN deals d ON d.id = l.id_deals JOIN keyed k ON k.id = l.id_categories
+), under AS (
+    SELECT t.path, l.id_deals, max(CASE WHEN l.label_key = t.path THEN 1 ELSE 0 END) AS direct, max(l.sold) AS sold
+    FROM tree t JOIN links l ON l.label_key = t.path OR starts_with(l.label_key, t.path || '/')
+    GROUP BY t.path, l.id_deals
+)
+SELECT t.path, coalesce(sum(u.direct), 0) AS direct_deals, count(u.id_deals) AS total_deals,
+       coalesce(sum(u.sold), 0) AS sold_out_deals
+FROM tree t LEFT JOIN under u USING (path) GROUP BY t.path
+"""
+
+DUPLICATE_LABELS_SQL = f"""
+SELECT 'brands' AS target, k AS label_key, list(id ORDER BY id) AS ids, list(label ORDER BY id) AS labels,
+       CAST(count(*) AS INTEGER) AS n
+FROM (SELECT id, label, {KEY_SQL.format("label")} AS k FROM stored_brands) WHERE k IS NOT NULL
+GROUP BY k HAVING count(*) >= 2
+UNION ALL
+SELECT 'categories', k, list(id ORDER BY id), list(label ORDER BY id), CAST(count(*) AS INTEGER)
+FROM (SELECT id, label, {KEY_SQL.format("label")} AS k FROM stored_categories) WHERE k IS NOT NULL
+GROUP BY k HAVING count(*) >= 2
+"""
