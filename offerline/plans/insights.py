@@ -606,3 +606,98 @@ SELECT term, count(DISTINCT offer_id) AS offers, count(*) AS occurrences FROM te
 # Reference SQL (DuckDB) for insights over accepted observations.
 (PRICE_HISTORY_SQL, PRICE_DROPS_SQL, PRICE_BANDS_SQL, DEAL_LIFETIMES_SQL, LISTING_SESSIONS_SQL,
  CATEGORY_SELL_THROUGH_SQL, BRAND_LEADERBOARD_SQL, TITLE_TERMS_SQL) = _insight_sql()
+
+
+def _more_insight_sql():
+    from offerline.operators.observations import _iso_timestamp_sql, accepted_sql
+
+    acc = f"""acc AS (
+    SELECT *, CAST(e_full->>'$.Items[0].ListPrice' AS DECIMAL(18,6)) AS l,
+              CAST(e_full->>'$.Items[0].SalePrice' AS DECIMAL(18,6)) AS s
+    FROM ({accepted_sql()})
+)"""
+    latest = """latest AS (
+    SELECT offer_id, arg_max(struct_pack(run_id, page, pos, observed_at, is_sold_out, end_date, start_date,
+                                         brand_name, title, categories, l, s, e_full),
+                             (run_id, page, pos)) AS o
+    FROM acc WHERE offer_id IS NOT NULL GROUP BY offer_id
+)"""
+    expiring = f"""
+WITH {acc}, {latest}, staged AS (
+    SELECT offer_id, o.run_id AS run_id, o.observed_at AS observed_at, o.is_sold_out AS sold,
+           {_iso_timestamp_sql("o.end_date")} AS end_ts
+    FROM latest
+)
+SELECT offer_id, run_id, observed_at, end_ts,
+       (epoch_us(end_ts) - epoch_us(observed_at)) / 3600000000.0 AS hours_left
+FROM staged
+WHERE NOT coalesce(sold, FALSE) AND observed_at <= end_ts AND end_ts < observed_at + INTERVAL 24 HOUR
+"""
+    daily = f"""
+WITH {acc}, {latest}, sold AS (
+    SELECT offer_id, max(CASE WHEN coalesce(is_sold_out, FALSE) THEN 1 ELSE 0 END) AS s
+    FROM acc WHERE offer_id IS NOT NULL GROUP BY offer_id
+)
+SELECT CAST(({_iso_timestamp_sql("o.start_date")}) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS offers,
+       sum(CASE WHEN coalesce(o.brand_name, '') <> '' THEN 1 ELSE 0 END) AS branded, sum(sold.s) AS sold_out
+FROM latest JOIN sold USING (offer_id) GROUP BY 1
+"""
+    top = f"""
+WITH {acc}, per AS (
+    SELECT run_id, offer_id, arg_max(struct_pack(title, l, s), (run_id, page, pos)) AS o
+    FROM acc WHERE l > 0 AND s IS NOT NULL AND offer_id IS NOT NULL GROUP BY run_id, offer_id
+), ranked AS (
+    SELECT run_id, offer_id, o.title AS title, o.l AS list_price, o.s AS sale_price,
+           (1.0 - CAST(o.s AS DOUBLE) / CAST(o.l AS DOUBLE)) * 100.0 AS discount_pct
+    FROM per
+)
+SELECT run_id, CAST(rank AS INTEGER) AS rank, offer_id, title, list_price, sale_price, discount_pct FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY discount_pct DESC, offer_id) AS rank FROM ranked
+) WHERE rank <= 20
+"""
+    attributes = f"""
+WITH {acc}, {latest}, elems AS (
+    SELECT offer_id, unnest(from_json(o.e_full->'$.Items[0].Attributes', '[{{"Key":"VARCHAR","Value":"VARCHAR"}}]')) AS a
+    FROM latest
+)
+SELECT a.Key AS attr_key, a.Value AS attr_value, count(DISTINCT offer_id) AS offers, count(*) AS elements
+FROM elems GROUP BY 1, 2
+"""
+    shipping = f"""
+WITH {acc}, {latest}, methods AS (
+    SELECT offer_id, unnest(from_json(o.e_full->'ShippingMethods',
+                                      '[{{"ExcludePOBox":"BOOLEAN","ExcludedStates":["VARCHAR"]}}]')) AS m
+    FROM latest
+), states AS (SELECT offer_id, unnest(m.ExcludedStates) AS state FROM methods)
+SELECT state, count(DISTINCT offer_id) AS offers FROM states WHERE state IS NOT NULL GROUP BY state
+UNION ALL
+SELECT NULL, count(DISTINCT offer_id) FROM methods WHERE m.ExcludePOBox HAVING count(DISTINCT offer_id) > 0
+"""
+    discount = f"""
+WITH {acc}, {latest}, priced AS (
+    SELECT offer_id, o.categories AS categories, 1.0 - CAST(o.s AS DOUBLE) / CAST(o.l AS DOUBLE) AS discount
+    FROM latest WHERE o.l > 0 AND o.s IS NOT NULL
+), keys AS (
+    SELECT DISTINCT offer_id, discount, lower(strip_accents(rtrim(label, ' '))) AS label_key
+    FROM (SELECT offer_id, discount, unnest(categories) AS label FROM priced) WHERE label IS NOT NULL
+)
+SELECT label_key, count(*) AS offers, avg(discount) AS avg_discount, min(discount) AS min_discount,
+       max(discount) AS max_discount
+FROM keys GROUP BY label_key
+"""
+    anomalies = f"""
+WITH {acc}, reasons AS (
+    SELECT run_id, page, pos, offer_id, l AS list_price, s AS sale_price,
+           [CASE WHEN l IS NULL THEN 'no_list' END, CASE WHEN l = 0 THEN 'zero_list' END,
+            CASE WHEN s IS NULL THEN 'no_sale' END, CASE WHEN l > 0 AND s > l THEN 'sale_above_list' END,
+            CASE WHEN l > 0 AND s < l / 10 THEN 'deep_discount' END] AS rs
+    FROM acc
+)
+SELECT run_id, page, pos, offer_id, reason, list_price, sale_price
+FROM (SELECT *, unnest(rs) AS reason FROM reasons) WHERE reason IS NOT NULL
+"""
+    return expiring, daily, top, attributes, shipping, discount, anomalies
+
+
+(EXPIRING_SOON_SQL, DAILY_NEW_DEALS_SQL, TOP_DISCOUNTS_SQL, ATTRIBUTE_MIX_SQL, SHIPPING_EXCLUSIONS_SQL,
+ DISCOUNT_BY_CATEGORY_SQL, PRICE_ANOMALIES_SQL) = _more_insight_sql()
