@@ -355,3 +355,83 @@ FROM firsts WHERE label_key NOT IN (SELECT label_key FROM stored WHERE label_key
 # Reference SQL (DuckDB) for the merges, built on the observation SQL. The
 # label key is modelled as lower(strip_accents(rtrim(label))).
 UPSERT_ITEMS_SQL, UPSERT_DEALS_SQL, UPSERT_BRANDS_SQL, ENSURE_CATEGORIES_SQL = _merge_sql()
+
+
+def _bridge_sql():
+    from offerline.operators.observations import DEAL_ROWS_SQL, accepted_sql
+
+    key = "lower(strip_accents(rtrim({0}, ' ')))"
+    category_rows = f"""
+    SELECT run_id, page, pos, CAST(u.i - 1 AS INTEGER) AS idx, offer_id AS source_offer_id,
+           {key.format("categories[u.i]")} AS label_key
+    FROM ({accepted_sql()}) acc, (SELECT unnest(range(1, CAST(len(categories) AS BIGINT) + 1)) AS i) u
+    WHERE categories[u.i] IS NOT NULL"""
+    links = f"""
+WITH deals AS ({UPSERT_DEALS_SQL}), cats AS ({ENSURE_CATEGORIES_SQL}), rows AS ({category_rows}),
+deal_ids AS (SELECT source_offer_id, min(id) AS id_deals FROM deals WHERE source_offer_id IS NOT NULL GROUP BY 1),
+cat_ids AS (SELECT label_key, min(id) AS id_categories FROM cats WHERE label_key IS NOT NULL GROUP BY 1),
+pairs AS (
+    SELECT DISTINCT d.id_deals, c.id_categories
+    FROM rows r JOIN deal_ids d USING (source_offer_id) JOIN cat_ids c USING (label_key)
+), existing AS (SELECT id_deals, id_categories FROM stored_deal_categories),
+result AS (
+    SELECT id_deals, id_categories, FALSE AS is_new FROM existing
+    UNION ALL
+    SELECT p.id_deals, p.id_categories, TRUE FROM pairs p
+    WHERE NOT EXISTS (SELECT 1 FROM existing e WHERE e.id_deals = p.id_deals AND e.id_categories = p.id_categories)
+)
+SELECT r.id_deals, r.id_categories, dk.source_offer_id, ck.label_key, r.is_new
+FROM result r
+LEFT JOIN (SELECT id, min(source_offer_id) AS source_offer_id FROM deals GROUP BY id) dk ON dk.id = r.id_deals
+LEFT JOIN (SELECT id, min(label_key) AS label_key FROM cats GROUP BY id) ck ON ck.id = r.id_categories
+"""
+    item_brands = f"""
+WITH items AS ({UPSERT_ITEMS_SQL}), brands AS ({UPSERT_BRANDS_SQL}),
+rows AS (
+    SELECT run_id, page, pos, item_id AS source_item_id, {key.format("brand_name")} AS brand_key
+    FROM ({accepted_sql()}) WHERE brand_name <> ''
+), latest AS (
+    SELECT source_item_id, arg_max(brand_key, (run_id, page, pos)) AS brand_key FROM rows GROUP BY 1
+), item_ids AS (SELECT source_item_id, min(id) AS id_items FROM items WHERE source_item_id IS NOT NULL GROUP BY 1),
+brand_ids AS (SELECT label_key, min(id) AS id_brands FROM brands WHERE label_key IS NOT NULL GROUP BY 1),
+links AS (
+    SELECT ii.id_items, bi.id_brands FROM latest l JOIN item_ids ii USING (source_item_id)
+    LEFT JOIN brand_ids bi ON bi.label_key = l.brand_key
+), result AS (
+    SELECT id_items, id_brands FROM stored_item_brands
+    WHERE id_items IS NULL OR id_items NOT IN (SELECT id_items FROM links)
+    UNION ALL SELECT id_items, id_brands FROM links
+)
+SELECT r.id_items, ik.source_item_id, r.id_brands, bk.brand_key
+FROM result r
+LEFT JOIN (SELECT id, min(source_item_id) AS source_item_id FROM items GROUP BY id) ik ON ik.id = r.id_items
+LEFT JOIN (SELECT id, min(label_key) AS brand_key FROM brands GROUP BY id) bk ON bk.id = r.id_brands
+"""
+    flags = ", ".join(
+        f"bool_or(s.known AND s.{c} IS DISTINCT FROM w.l.{c}) AS d_{c}" for c in DEAL_LAST_COLUMNS
+    )
+    names = ", ".join(f"CASE WHEN d_{c} THEN '{c}' END" for c in DEAL_LAST_COLUMNS)
+    change_log = f"""
+WITH rows AS ({DEAL_ROWS_SQL}),
+winners AS (
+    SELECT source_offer_id,
+           arg_max(struct_pack(status, price_expected, price_discounted, timestamp_expires, list_price, sale_price),
+                   (run_id, page, pos)) AS l
+    FROM rows WHERE source_offer_id IS NOT NULL GROUP BY source_offer_id
+), stored AS (SELECT *, TRUE AS known FROM stored_deals WHERE source_offer_id IS NOT NULL),
+per_key AS (
+    SELECT w.source_offer_id, bool_or(coalesce(s.known, FALSE)) AS known, {flags}
+    FROM winners w LEFT JOIN stored s ON s.source_offer_id = w.source_offer_id
+    GROUP BY w.source_offer_id
+), named AS (
+    SELECT source_offer_id, known, list_filter([{names}], lambda x: x IS NOT NULL) AS cols FROM per_key
+)
+SELECT source_offer_id,
+       CASE WHEN NOT known THEN 'inserted' WHEN len(cols) > 0 THEN 'updated' ELSE 'unchanged' END AS change,
+       CASE WHEN NOT known THEN CAST([] AS VARCHAR[]) ELSE cols END AS changed_columns
+FROM named
+"""
+    return links, item_brands, change_log
+
+
+LINK_CATEGORIES_SQL, UPSERT_ITEM_BRANDS_SQL, DEAL_CHANGE_LOG_SQL = _bridge_sql()
