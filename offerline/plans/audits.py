@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerline import session as sess
-from offerline.functions import label_key, normalize_timestamp, timestamp_text
+from offerline.functions import label_key, normalize_timestamp
 from offerline.operators import observations as ob
 from offerline.operators.graph import walk_parents
 from offerline.sources import feed, offers
@@ -234,22 +233,6 @@ def feed_detail_mismatch(obs: DataFrame) -> DataFrame:
     )
 
 
-def price_anomalies(acc: DataFrame) -> DataFrame:
-    """Accepted observations with missing, zero, inverted or implausible prices."""
-    lp, sp = F.col("list_price_exact"), F.col("sale_price_exact")
-    reasons = F.array(
-        F.when(lp.isNull(), F.lit("no_list")),
-        F.when(lp == 0, F.lit("zero_list")),
-        F.when(sp.isNull(), F.lit("no_sale")),
-        F.when((lp > 0) & (sp > lp), F.lit("sale_above_list")),
-        F.when((lp > 0) & (sp < lp / 10), F.lit("deep_discount")),
-    )
-    return acc.select(
-        *ob.SEQ, "offer_id", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
-        lp.alias("list_price"), sp.alias("sale_price"),
-    )
-
-
 def _node_prefixes(keyed: DataFrame) -> DataFrame:
     """Every prefix path of each row's ``label_key`` split on ``/``."""
     parts = F.split(F.col("label_key"), "/", -1)
@@ -349,11 +332,6 @@ def feed_detail_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_detail_mismatch(ob.build(t.feed_pages, t.offer_responses))
 
 
-def price_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return price_anomalies(ob.accepted(ob.build(t.feed_pages, t.offer_responses)))
-
-
 def category_tree_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_tree(Tables(spark, tables_dir).stored_categories)
 
@@ -511,3 +489,44 @@ SELECT 'categories', k, list(id ORDER BY id), list(label ORDER BY id), CAST(coun
 FROM (SELECT id, label, {KEY_SQL.format("label")} AS k FROM stored_categories) WHERE k IS NOT NULL
 GROUP BY k HAVING count(*) >= 2
 """
+
+
+def _landing_audit_sql():
+    from offerline.operators.observations import _observations_sql
+    from offerline.sources.feed import FEED_SCAN_SQL
+
+    summary = f"""
+WITH scan AS ({FEED_SCAN_SQL}),
+obs AS ({_observations_sql()}),
+good_pages AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id, page ORDER BY fetched_at) AS rn FROM feed_pages
+        WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END
+    ) WHERE rn = 1
+), marked AS (
+    SELECT run_id, page, batch, bool_or(coalesce(status = 200 AND CASE WHEN json_valid(body)
+           THEN json_type(body) = 'ARRAY' ELSE FALSE END, FALSE)) AS any_good
+    FROM offer_responses GROUP BY 1, 2, 3
+), runs AS (SELECT DISTINCT run_id FROM feed_pages)
+SELECT r.run_id,
+       CAST((SELECT count(DISTINCT page) FROM scan s WHERE s.run_id = r.run_id) AS INTEGER) AS pages_scanned,
+       (SELECT count(*) FROM scan s WHERE s.run_id = r.run_id) AS entries,
+       (SELECT count(DISTINCT offer_id) FROM scan s WHERE s.run_id = r.run_id) AS offers,
+       (SELECT CAST(body->>'TotalPages' AS INTEGER) FROM good_pages g WHERE g.run_id = r.run_id AND g.page = 1)
+           AS claimed_pages,
+       (SELECT count(*) FROM marked m WHERE m.run_id = r.run_id) AS batches,
+       (SELECT count(*) FROM marked m WHERE m.run_id = r.run_id AND NOT m.any_good) AS failed_batches,
+       (SELECT count(*) FROM obs o WHERE o.run_id = r.run_id AND o.reason IS NULL) AS accepted,
+       (SELECT count(*) FROM obs o WHERE o.run_id = r.run_id AND o.reason IS NOT NULL) AS rejected,
+       (SELECT min(fetched_at) FROM (SELECT run_id, fetched_at FROM feed_pages
+                                     UNION ALL SELECT run_id, fetched_at FROM offer_responses) x
+        WHERE x.run_id = r.run_id) AS first_fetched_at,
+       (SELECT max(fetched_at) FROM (SELECT run_id, fetched_at FROM feed_pages
+                                     UNION ALL SELECT run_id, fetched_at FROM offer_responses) x
+        WHERE x.run_id = r.run_id) AS last_fetched_at
+FROM runs r
+"""
+    return summary
+
+
+RUN_SUMMARY_SQL = _landing_audit_sql()

@@ -388,6 +388,22 @@ def title_terms(acc: DataFrame) -> DataFrame:
     )
 
 
+def price_anomalies(acc: DataFrame) -> DataFrame:
+    """Accepted observations with missing, zero, inverted or implausible prices."""
+    lp, sp = F.col("list_price_exact"), F.col("sale_price_exact")
+    reasons = F.array(
+        F.when(lp.isNull(), F.lit("no_list")),
+        F.when(lp == 0, F.lit("zero_list")),
+        F.when(sp.isNull(), F.lit("no_sale")),
+        F.when((lp > 0) & (sp > lp), F.lit("sale_above_list")),
+        F.when((lp > 0) & (sp < lp / 10), F.lit("deep_discount")),
+    )
+    return acc.select(
+        *ob.SEQ, "offer_id", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
+        lp.alias("list_price"), sp.alias("sale_price"),
+    )
+
+
 def _acc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted observations, parsed once and written below the checkpoint
     folder, since most insights read them from several branches."""
@@ -464,6 +480,10 @@ def price_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_bands(_acc(spark, tables_dir))
 
 
+def price_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_anomalies(_acc(spark, tables_dir))
+
+
 def title_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_terms(_acc(spark, tables_dir))
 

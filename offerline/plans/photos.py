@@ -119,3 +119,17 @@ def item_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     acc = ob.accepted(sess.materialize(ob.build(t.feed_pages, t.offer_responses)))
     return item_clusters(acc, t.stored_items, t.photo_files)
+
+
+# Reference SQL (DuckDB): urls whose latest good bytes are identical.
+PHOTO_DUPLICATES_SQL = """
+WITH latest AS (
+    SELECT url, arg_max(content, fetched_at) AS content FROM photo_files
+    WHERE status = 200 AND content IS NOT NULL GROUP BY url
+), groups AS (
+    SELECT content, min(url) AS group_url, CAST(count(*) AS INTEGER) AS group_size
+    FROM latest GROUP BY content HAVING count(*) >= 2
+)
+SELECT l.url, g.group_url, g.group_size, CAST(octet_length(l.content) AS INTEGER) AS bytes
+FROM latest l JOIN groups g USING (content)
+"""

@@ -31,17 +31,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Snapshots, streaming checkpoints and lineage cuts all live below it, so
     that every executor sees the same files. The cluster configuration owns
-    the setting; jobs never invent a machine-local folder.
+    the setting. Only a local-mode session without it gets a scratch folder
+    of its own; on a cluster a missing setting is an error, since a
+    machine-local folder would not be visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "snapshots and checkpoints"
-        )
-    spark.sparkContext.setCheckpointDir(root)
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; configure a shared folder for "
+                "snapshots and checkpoints"
+            )
+        root = tempfile.mkdtemp(prefix="offerline-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from offerline import session as sess
@@ -106,3 +105,41 @@ def price_change_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, "price_changes", ["feed_pages", "offer_responses"],
         lambda landed: price_changes(ob.accepted(ob.build(landed["feed_pages"], landed["offer_responses"]))),
     )
+
+
+def _monitor_sql():
+    from offerline.operators.observations import accepted_sql
+    from offerline.sources.feed import FEED_SCAN_SQL
+
+    volume = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, observed_at) AS window_start, count(*) AS entries,
+       count(DISTINCT offer_id) AS offers, count(DISTINCT run_id) AS runs
+FROM ({FEED_SCAN_SQL}) GROUP BY 1
+"""
+    acc = f"""acc AS (
+    SELECT *, CAST(e_full->>'$.Items[0].SalePrice' AS DECIMAL(18,6)) AS s FROM ({accepted_sql()})
+)"""
+    alerts = f"""
+WITH {acc}, firsts AS (
+    SELECT offer_id, arg_min(struct_pack(run_id, page, pos, title, s, brand_name), (run_id, page, pos)) AS f
+    FROM acc WHERE offer_id IS NOT NULL GROUP BY offer_id
+)
+SELECT offer_id, f.run_id AS run_id, f.page AS page, f.pos AS pos, f.title AS title, f.s AS sale_price,
+       f.brand_name AS brand_name
+FROM firsts
+"""
+    changes = f"""
+WITH {acc}, ordered AS (
+    SELECT offer_id, run_id, page, pos, s AS new_price,
+           lag(s) OVER (PARTITION BY offer_id ORDER BY run_id, page, pos) AS old_price,
+           row_number() OVER (PARTITION BY offer_id ORDER BY run_id, page, pos) AS n
+    FROM acc WHERE offer_id IS NOT NULL
+)
+SELECT offer_id, run_id, page, pos, old_price, new_price FROM ordered
+WHERE n > 1 AND new_price IS DISTINCT FROM old_price
+"""
+    return volume, alerts, changes
+
+
+# Reference SQL (DuckDB) for the final results of the streaming monitors.
+FEED_VOLUME_SQL, NEW_OFFER_ALERTS_SQL, PRICE_CHANGES_SQL = _monitor_sql()
