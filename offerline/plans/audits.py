@@ -530,3 +530,28 @@ FROM runs r
 
 
 RUN_SUMMARY_SQL = _landing_audit_sql()
+
+
+CATEGORY_ANCESTORS_SQL = """
+WITH RECURSIVE walk(id, cur, nxt, depth, path, done, status) AS (
+    SELECT id, id, id_parent_category, 0, [id], FALSE, CAST(NULL AS VARCHAR) FROM stored_categories
+    UNION ALL
+    SELECT w.id,
+           CASE WHEN p.id IS NOT NULL AND NOT list_contains(w.path, w.nxt) THEN p.id ELSE w.cur END,
+           CASE WHEN p.id IS NOT NULL AND NOT list_contains(w.path, w.nxt) THEN p.id_parent_category ELSE w.nxt END,
+           CASE WHEN p.id IS NOT NULL AND NOT list_contains(w.path, w.nxt) THEN w.depth + 1 ELSE w.depth END,
+           CASE WHEN p.id IS NOT NULL AND NOT list_contains(w.path, w.nxt) THEN list_append(w.path, p.id)
+                ELSE w.path END,
+           p.id IS NULL OR list_contains(w.path, w.nxt),
+           CASE WHEN p.id IS NULL THEN 'dangling' WHEN list_contains(w.path, w.nxt) THEN 'cycle' END
+    FROM walk w LEFT JOIN stored_categories p ON p.id = w.nxt
+    WHERE NOT w.done AND w.nxt IS NOT NULL
+), finished AS (
+    SELECT * FROM walk WHERE done OR nxt IS NULL
+)
+SELECT id, coalesce(status, 'root_reached') AS status,
+       CASE WHEN status = 'cycle' THEN NULL ELSE cur END AS root_id,
+       CAST(CASE WHEN status = 'cycle' THEN NULL ELSE depth END AS INTEGER) AS depth,
+       CASE WHEN status = 'cycle' THEN NULL ELSE path END AS path_ids
+FROM finished
+"""

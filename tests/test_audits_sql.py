@@ -35,3 +35,28 @@ def test_matches_reference_sql(spark, scale, name, job, sql):
     expected = con.execute(sql)
     cols = [d[0] for d in expected.description]
     assert _rows(job(spark, folder).select(*cols).collect()) == _rows(expected.fetchall())
+
+
+def test_category_ancestors_match_recursive_sql(spark):
+    for scale in ("sf0.01", "odd"):
+        folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW stored_categories AS SELECT * FROM read_parquet('{folder}/stored_categories.parquet')")
+        expected = con.execute(audits.CATEGORY_ANCESTORS_SQL)
+        cols = [d[0] for d in expected.description]
+        got = audits.category_ancestors_job(spark, folder).select(*cols).collect()
+        assert _rows(got) == _rows(expected.fetchall())
+
+
+def test_category_ancestors_on_made_up_pointers(spark):
+    # Made-up pointers: a chain, a two-node cycle, a node leading into the
+    # cycle and a pointer to a missing id.
+    nodes = spark.createDataFrame(
+        [(1, None), (2, 1), (3, 2), (4, 5), (5, 4), (6, 4), (7, 99)],
+        "id bigint, id_parent_category bigint",
+    )
+    got = {r.id: (r.status, r.root_id, r.depth, r.path_ids) for r in audits.category_ancestors(nodes).collect()}
+    assert got[3] == ("root_reached", 1, 2, [3, 2, 1])
+    assert got[1] == ("root_reached", 1, 0, [1])
+    assert got[4] == ("cycle", None, None, None) and got[6] == ("cycle", None, None, None)
+    assert got[7] == ("dangling", 7, 0, [7])
