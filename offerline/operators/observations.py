@@ -331,7 +331,11 @@ good AS (
            coalesce(json_type(e, '$.Items[0].Photos'), 'NULL') = 'NULL' AS photos_null,
            coalesce(json_type(e, '$.Items[0].Attributes'), 'NULL') = 'NULL' AS attributes_null,
            from_json(e->'$.Items[0].Attributes', '[{{"Key":"VARCHAR","Value":"VARCHAR"}}]') AS attrs,
-           e AS e_full
+           e AS e_full,
+           start_date AS feed_start_date, end_date AS feed_end_date, is_sold_out AS feed_is_sold_out,
+           categories AS feed_categories, e->>'StartDate' AS detail_start_date, e->>'EndDate' AS detail_end_date,
+           CAST(e->>'IsSoldOut' AS BOOLEAN) AS detail_is_sold_out,
+           from_json(e->'Categories', '["VARCHAR"]') AS detail_categories
     FROM joined
 ), checked AS (
     SELECT *,
@@ -430,3 +434,27 @@ SELECT run_id, page, pos, field, raw, ts,
        coalesce(strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), '0000-00-00 00:00:00') AS text
 FROM parsed
 """
+
+
+def _date_value_sql(raw: str) -> str:
+    ts = _iso_timestamp_sql(raw)
+    return f"CASE WHEN {raw} IS NOT NULL THEN coalesce(strftime(({ts}) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), {raw}) END"
+
+
+FEED_DETAIL_MISMATCH_SQL = f"""
+WITH o AS (SELECT * FROM ({_observations_sql()}) WHERE has_detail), fields AS (
+    SELECT run_id, page, pos, offer_id, 'start_date' AS field,
+           {_date_value_sql("feed_start_date")} AS feed_value, {_date_value_sql("detail_start_date")} AS detail_value
+    FROM o
+    UNION ALL
+    SELECT run_id, page, pos, offer_id, 'end_date',
+           {_date_value_sql("feed_end_date")}, {_date_value_sql("detail_end_date")} FROM o
+    UNION ALL
+    SELECT run_id, page, pos, offer_id, 'is_sold_out',
+           CAST(feed_is_sold_out AS VARCHAR), CAST(detail_is_sold_out AS VARCHAR) FROM o
+    UNION ALL
+    SELECT run_id, page, pos, offer_id, 'categories',
+           CAST(to_json(feed_categories) AS VARCHAR), CAST(to_json(detail_categories) AS VARCHAR) FROM o
+)
+SELECT * FROM fields WHERE feed_value IS NOT NULL AND detail_value IS NOT NULL AND feed_value <> detail_value
+"""
