@@ -41,16 +41,39 @@ def new_offer_alerts(acc: DataFrame) -> DataFrame:
                                       [*ob.SEQ, "title", "sale_price", "brand_name"]])
 
 
+def observations_for_batch(
+    spark: SparkSession, landed: dict[str, DataFrame], context: landing.BatchContext
+) -> DataFrame:
+    """Observations of every run landed so far.
+
+    A run's observations depend only on that run's landings, so only the
+    runs this micro-batch touched are parsed again; the others are taken
+    from the previous snapshot.
+    """
+    touched = context.touched_runs
+    fresh = ob.build(
+        landed["feed_pages"].join(touched, "run_id", "left_semi"),
+        landed["offer_responses"].join(touched, "run_id", "left_semi"),
+    )
+    if context.previous is None:
+        return sess.materialize(fresh)
+    kept = read_table(spark, context.previous, "observations").join(touched, "run_id", "left_anti")
+    return sess.materialize(kept.unionByName(fresh))
+
+
 def _ingest_build(tables_dir: str):
-    def build(spark: SparkSession, landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def build(
+        spark: SparkSession, landed: dict[str, DataFrame], context: landing.BatchContext
+    ) -> dict[str, DataFrame]:
         tables = Tables(spark, tables_dir)
         stored = batch_ingest.stored_tables(tables)
-        obs = sess.materialize(ob.build(landed["feed_pages"], landed["offer_responses"]))
+        obs = observations_for_batch(spark, landed, context)
         acc = ob.accepted(obs)
         result = batch_ingest.merge_all(stored, acc, None, lambda name, df: sess.materialize(df))
         outputs = {name: result[name].select(*cols) for name, cols in batch_ingest.STORE_SCHEMAS.items()}
         outputs["deal_brands"] = merge.derive_deal_brands(result["deals"], result["item_brands"])
         outputs["quarantine"] = ob.quarantine(obs)
+        outputs["observations"] = obs
         return outputs
 
     return build
@@ -78,7 +101,9 @@ def incremental_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _monitor(spark: SparkSession, tables_dir: str, kind: str, sources: list[str], build_one) -> DataFrame:
     root = sess.new_run_dir(sess.checkpoint_root(spark), kind)
 
-    def build(session: SparkSession, landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def build(
+        session: SparkSession, landed: dict[str, DataFrame], context: landing.BatchContext
+    ) -> dict[str, DataFrame]:
         return {kind: build_one(landed)}
 
     folder = landing.run(spark, _paths(tables_dir, sources), root, build, [kind])

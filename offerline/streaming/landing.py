@@ -3,8 +3,11 @@
 Landed page and response files are read as file streams. Each micro-batch
 first writes its own landings to ``landed/<source>/microbatch=<id>`` (overwritten
 if the batch is replayed, so a replay lands the same rows once), then
-rebuilds the outputs from everything landed so far and writes them as a new
+builds the outputs from everything landed so far and writes them as a new
 snapshot ``snapshots/batch=<id>/<attempt>`` whose manifest is written last.
+The build is told which runs the batch touched and where the previous
+complete snapshot is, so work that depends on one run only (parsing its
+pages and responses into observations) is redone only for those runs.
 
 Results are rebuilt from arrival-independent rules (every winner is chosen
 by ``seq``), so any grouping of arrivals into batches, late landings of
@@ -16,11 +19,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offerline import session as sess
 from offerline.sources.tables import snapshot_complete, write_snapshot
 
 FEED_PAGES_SCHEMA = T.StructType([
@@ -47,7 +52,17 @@ ENVELOPE = [
     ("fetched_at", "timestamp"), ("status", "int"), ("body", "string"),
 ]
 
-Build = Callable[[SparkSession, dict[str, DataFrame]], dict[str, DataFrame]]
+@dataclass
+class BatchContext:
+    """What a micro-batch knows besides the landings: its id, the runs its
+    landings belong to, and the latest complete snapshot before it."""
+
+    batch_id: int
+    touched_runs: DataFrame
+    previous: str | None
+
+
+Build = Callable[[SparkSession, dict[str, DataFrame], BatchContext], dict[str, DataFrame]]
 
 
 def _envelope(df: DataFrame, source: str) -> DataFrame:
@@ -83,32 +98,45 @@ def landed(spark: SparkSession, root: str, sources: list[str]) -> dict[str, Data
     return out
 
 
-def latest_snapshot(spark: SparkSession, root: str, names: list[str]) -> str | None:
-    """The complete snapshot of the highest batch id, if any."""
+def latest_snapshot(
+    spark: SparkSession, root: str, names: list[str], before_batch: int | None = None
+) -> str | None:
+    """The complete snapshot of the highest batch id (below ``before_batch``
+    when given), if any."""
     try:
         listing = spark.read.parquet(f"{root}/snapshots/*/*/_manifest").select(
             F.input_file_name().alias("f")
         ).distinct().collect()
     except Exception:
         return None
-    folders = sorted({r["f"].split("/_manifest")[0] for r in listing},
-                     key=lambda f: int(f.split("batch=")[1].split("/")[0]))
+    def batch_of(folder: str) -> int:
+        return int(folder.split("batch=")[1].split("/")[0])
+
+    folders = sorted({r["f"].split("/_manifest")[0] for r in listing}, key=batch_of)
+    if before_batch is not None:
+        folders = [f for f in folders if batch_of(f) < before_batch]
     for folder in reversed(folders):
         if snapshot_complete(spark, folder, names):
             return folder
     return None
 
 
-def fold_batch(spark: SparkSession, root: str, sources: list[str], build: Build):
+def fold_batch(spark: SparkSession, root: str, sources: list[str], build: Build, outputs: list[str]):
     """The foreachBatch function: land the batch, then write a snapshot."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         for source in sources:
             rows = batch.filter(F.col("source") == source).drop("source")
             rows.write.mode("overwrite").parquet(f"{root}/landed/{source}/microbatch={batch_id}")
-        outputs = build(spark, landed(spark, root, sources))
+        everything = landed(spark, root, sources)
+        context = BatchContext(
+            batch_id=batch_id,
+            touched_runs=sess.materialize(batch.select("run_id").distinct()),
+            previous=latest_snapshot(spark, root, outputs, before_batch=batch_id),
+        )
+        outputs_df = build(spark, everything, context)
         folder = f"{root}/snapshots/batch={batch_id}/{uuid.uuid4().hex}"
-        write_snapshot(spark, outputs, folder)
+        write_snapshot(spark, outputs_df, folder)
 
     return handle
 
@@ -130,7 +158,7 @@ def run(
     """
     stream = landing_stream(spark, paths, files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(fold_batch(spark, root, list(paths), build))
+        stream.writeStream.foreachBatch(fold_batch(spark, root, list(paths), build, outputs))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
