@@ -435,3 +435,75 @@ FROM named
 
 
 LINK_CATEGORIES_SQL, UPSERT_ITEM_BRANDS_SQL, DEAL_CHANGE_LOG_SQL = _bridge_sql()
+
+
+def _counts_sql():
+    from offerline.operators.observations import DEAL_ROWS_SQL, ITEM_ROWS_SQL, _observations_sql, accepted_sql
+
+    key = "lower(strip_accents(rtrim({0}, ' ')))"
+
+    def actions(target, stored, winners, key_col, compare):
+        differs = " OR ".join(f"s.{c} IS DISTINCT FROM w.{c}" for c in compare) or "FALSE"
+        return f"""
+    SELECT '{target}' AS target,
+           CASE WHEN NOT bool_or(s.{key_col} IS NOT NULL) THEN 'inserted'
+                WHEN bool_or(s.{key_col} IS NOT NULL AND ({differs})) THEN 'updated'
+                ELSE 'unchanged' END AS action
+    FROM ({winners}) w LEFT JOIN ({stored}) s ON s.{key_col} = w.{key_col}
+    GROUP BY w.{key_col}"""
+
+    item_cols = ", ".join(f"arg_max({c}, (run_id, page, pos)) AS {c}" for c in ITEM_VALUE_COLUMNS)
+    deal_cols = ", ".join(f"arg_max({c}, (run_id, page, pos)) AS {c}" for c in DEAL_LAST_COLUMNS)
+    item_winners = f"SELECT source_item_id, {item_cols} FROM ({ITEM_ROWS_SQL}) WHERE source_item_id IS NOT NULL GROUP BY 1"
+    deal_winners = f"SELECT source_offer_id, {deal_cols} FROM ({DEAL_ROWS_SQL}) WHERE source_offer_id IS NOT NULL GROUP BY 1"
+    brand_winners = (f"SELECT {key.format('brand_name')} AS label_key, arg_max(brand_name, (run_id, page, pos)) AS label "
+                     f"FROM ({accepted_sql()}) WHERE brand_name <> '' GROUP BY 1")
+    category_keys = (f"SELECT DISTINCT {key.format('label')} AS label_key FROM "
+                     f"(SELECT unnest(categories) AS label FROM ({accepted_sql()})) WHERE label IS NOT NULL")
+    stored_brands = f"SELECT {key.format('label')} AS label_key, label FROM stored_brands"
+    stored_categories = f"SELECT {key.format('label')} AS label_key FROM stored_categories"
+    item_brand_links = f"""
+    WITH items AS ({UPSERT_ITEMS_SQL}), brands AS ({UPSERT_BRANDS_SQL}),
+    latest AS (
+        SELECT item_id AS source_item_id, arg_max({key.format('brand_name')}, (run_id, page, pos)) AS brand_key
+        FROM ({accepted_sql()}) WHERE brand_name <> '' GROUP BY 1
+    ), links AS (
+        SELECT ii.id_items, bi.id_brands
+        FROM latest l
+        JOIN (SELECT source_item_id, min(id) AS id_items FROM items WHERE source_item_id IS NOT NULL GROUP BY 1) ii
+             USING (source_item_id)
+        LEFT JOIN (SELECT label_key, min(id) AS id_brands FROM brands WHERE label_key IS NOT NULL GROUP BY 1) bi
+             ON bi.label_key = l.brand_key
+    ), summary AS (
+        SELECT id_items, count(*) AS n, min(id_brands) AS b, count(id_brands) AS nb
+        FROM stored_item_brands WHERE id_items IS NOT NULL GROUP BY 1
+    )
+    SELECT l.id_items, s.n IS NOT NULL AS had_links
+    FROM links l LEFT JOIN summary s USING (id_items)
+    WHERE NOT coalesce(s.n = 1 AND s.nb = 1 AND s.b IS NOT DISTINCT FROM l.id_brands, FALSE)"""
+    return f"""
+WITH per_key AS (
+    {actions("items", "SELECT * FROM stored_items", item_winners, "source_item_id", ITEM_VALUE_COLUMNS)}
+    UNION ALL
+    {actions("deals", "SELECT * FROM stored_deals", deal_winners, "source_offer_id", DEAL_LAST_COLUMNS)}
+    UNION ALL
+    {actions("brands", stored_brands, brand_winners, "label_key", ["label"])}
+    UNION ALL
+    {actions("categories", stored_categories, category_keys, "label_key", [])}
+), counted AS (
+    SELECT target, action, count(*) AS n FROM per_key GROUP BY 1, 2
+    UNION ALL
+    SELECT 'deal_categories', 'inserted', count(*) FROM ({LINK_CATEGORIES_SQL}) WHERE is_new
+    UNION ALL
+    SELECT 'item_brands', 'inserted', count(*) FROM ({item_brand_links})
+    UNION ALL
+    SELECT 'item_brands', 'replaced', count(*) FILTER (WHERE had_links) FROM ({item_brand_links})
+    UNION ALL
+    SELECT 'observations', CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END, count(*)
+    FROM ({_observations_sql()}) GROUP BY 2
+)
+SELECT target, action, CAST(n AS BIGINT) AS n FROM counted WHERE n > 0
+"""
+
+
+INGEST_COUNTS_SQL = _counts_sql()
