@@ -382,3 +382,14 @@ def reset_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = sess.new_run_dir(sess.checkpoint_root(spark), "reset")
     write_snapshot(spark, after, out_dir)
     return summary
+
+
+# Reference SQL (DuckDB): row counts before and after a reset.
+RESET_TABLES_SQL = """
+SELECT 'items' AS target, count(*) AS rows_before, CAST(0 AS BIGINT) AS rows_after FROM stored_items
+UNION ALL SELECT 'deals', count(*), 0 FROM stored_deals
+UNION ALL SELECT 'brands', count(*), count(*) FROM stored_brands
+UNION ALL SELECT 'categories', count(*), count(*) FROM stored_categories
+UNION ALL SELECT 'deal_categories', count(*), count(*) FROM stored_deal_categories
+UNION ALL SELECT 'item_brands', count(*), count(*) FROM stored_item_brands
+"""

@@ -721,3 +721,28 @@ FROM (SELECT *, unnest(rs) AS reason FROM reasons) WHERE reason IS NOT NULL
 
 (EXPIRING_SOON_SQL, DAILY_NEW_DEALS_SQL, TOP_DISCOUNTS_SQL, ATTRIBUTE_MIX_SQL, SHIPPING_EXCLUSIONS_SQL,
  DISCOUNT_BY_CATEGORY_SQL, PRICE_ANOMALIES_SQL) = _more_insight_sql()
+
+
+def _recurrence_sql():
+    from offerline.operators.observations import _iso_timestamp_sql, accepted_sql
+
+    return f"""
+WITH observed AS (
+    SELECT item_id AS source_item_id, offer_id, TRUE AS obs,
+           {_iso_timestamp_sql("arg_min(start_date, (run_id, page, pos))")} AS start_ts
+    FROM ({accepted_sql()}) WHERE offer_id IS NOT NULL AND item_id IS NOT NULL GROUP BY 1, 2
+), stored AS (
+    SELECT i.source_item_id, d.source_offer_id AS offer_id, FALSE AS obs, d.timestamp_inserted AS start_ts
+    FROM stored_deals d JOIN stored_items i ON i.id = d.id_items
+    WHERE d.source_offer_id IS NOT NULL AND i.source_item_id IS NOT NULL
+), per_offer AS (
+    SELECT source_item_id, offer_id, bool_or(obs) AS obs, min(start_ts) AS first_ts, max(start_ts) AS last_ts
+    FROM (SELECT * FROM observed UNION ALL SELECT * FROM stored) GROUP BY 1, 2
+)
+SELECT source_item_id, count(*) AS offers, count(*) FILTER (WHERE obs) AS observed_offers,
+       min(first_ts) AS first_start, max(last_ts) AS last_start
+FROM per_offer GROUP BY 1 HAVING count(*) >= 2
+"""
+
+
+OFFER_RECURRENCE_SQL = _recurrence_sql()

@@ -133,3 +133,32 @@ WITH latest AS (
 SELECT l.url, g.group_url, g.group_size, CAST(octet_length(l.content) AS INTEGER) AS bytes
 FROM latest l JOIN groups g USING (content)
 """
+
+
+def _photo_fetch_sql() -> str:
+    from offerline.operators.observations import accepted_sql
+
+    return f"""
+WITH photos AS (
+    SELECT item_id, run_id, page, pos,
+           from_json(e_full->'$.Items[0].Photos', '[{{"Url":"VARCHAR"}}]') AS ps
+    FROM ({accepted_sql()})
+), flat AS (
+    SELECT item_id, run_id, page, pos, CAST(u.i - 1 AS INTEGER) AS photo_index, ps[u.i].Url AS url
+    FROM photos, (SELECT unnest(range(1, CAST(len(ps) AS BIGINT) + 1)) AS i) u
+), needed AS (
+    SELECT item_id AS source_item_id, photo_index, arg_max(url, (run_id, page, pos)) AS url
+    FROM flat GROUP BY 1, 2
+), content AS (
+    SELECT url, arg_max(content, fetched_at) AS content FROM photo_files
+    WHERE status = 200 AND content IS NOT NULL GROUP BY url
+)
+SELECT n.source_item_id, n.photo_index, n.url,
+       'images/' || n.source_item_id || '_photo' || CAST(n.photo_index AS VARCHAR) || '.jpg' AS path,
+       c.content IS NOT NULL AS ok, c.content
+FROM needed n LEFT JOIN content c ON c.url = n.url
+"""
+
+
+# Reference SQL (DuckDB): needed photos with the latest good bytes of their url.
+PHOTO_FETCH_SQL = _photo_fetch_sql()
