@@ -458,3 +458,45 @@ WITH o AS (SELECT * FROM ({_observations_sql()}) WHERE has_detail), fields AS (
 )
 SELECT * FROM fields WHERE feed_value IS NOT NULL AND detail_value IS NOT NULL AND feed_value <> detail_value
 """
+
+
+_LABEL_KEY_SQL = "lower(strip_accents(rtrim({0}, ' ')))"
+
+BRAND_ROWS_SQL = f"""
+SELECT run_id, page, pos, item_id AS source_item_id, brand_name AS brand,
+       {_LABEL_KEY_SQL.format("brand_name")} AS brand_key
+FROM ({accepted_sql()}) WHERE brand_name <> ''
+"""
+
+CATEGORY_ROWS_SQL = f"""
+SELECT run_id, page, pos, CAST(u.i - 1 AS INTEGER) AS idx, offer_id AS source_offer_id,
+       categories[u.i] AS label, {_LABEL_KEY_SQL.format("categories[u.i]")} AS label_key
+FROM ({accepted_sql()}) acc, (SELECT unnest(range(1, CAST(len(categories) AS BIGINT) + 1)) AS i) u
+WHERE categories[u.i] IS NOT NULL
+"""
+
+PHOTO_MANIFEST_SQL = f"""
+WITH photos AS (
+    SELECT run_id, page, pos, item_id,
+           from_json(e_full->'$.Items[0].Photos', '[{{"Url":"VARCHAR"}}]') AS ps
+    FROM ({accepted_sql()})
+)
+SELECT run_id, page, pos, CAST(u.i - 1 AS INTEGER) AS photo_index, item_id AS source_item_id,
+       ps[u.i].Url AS url, 'images/' || item_id || '_photo' || CAST(u.i - 1 AS VARCHAR) || '.jpg' AS path
+FROM photos, (SELECT unnest(range(1, CAST(len(ps) AS BIGINT) + 1)) AS i) u
+"""
+
+CONFORM_SCHEMA_SQL = f"""
+WITH o AS (SELECT * FROM ({_observations_sql()}) WHERE reason IS NULL OR reason = 'schema'),
+checks AS (
+    SELECT run_id, page, pos, 'items' AS target, 'source_item_id' AS column_name, length(item_id) AS n, 50 AS lim FROM o
+    UNION ALL SELECT run_id, page, pos, 'items', 'condition', length(condition), 50 FROM o
+    UNION ALL SELECT run_id, page, pos, 'items', 'asin', length(asin), 50 FROM o
+    UNION ALL SELECT run_id, page, pos, 'items', 'color', length(color), 50 FROM o
+    UNION ALL SELECT run_id, page, pos, 'items', 'title', length(detail_title), 300 FROM o
+    UNION ALL SELECT run_id, page, pos, 'items', 'source_url', length(source_url), 500 FROM o
+    UNION ALL SELECT run_id, page, pos, 'deals', 'source_offer_id', length(offer_id), 36 FROM o
+)
+SELECT run_id, page, pos, target, column_name, 'length' AS rule, CAST(n AS INTEGER) AS length
+FROM checks WHERE n > lim
+"""

@@ -393,3 +393,18 @@ UNION ALL SELECT 'categories', count(*), count(*) FROM stored_categories
 UNION ALL SELECT 'deal_categories', count(*), count(*) FROM stored_deal_categories
 UNION ALL SELECT 'item_brands', count(*), count(*) FROM stored_item_brands
 """
+
+
+def _ingest_sql() -> str:
+    from offerline.operators.merge import UPSERT_DEALS_SQL
+
+    return f"""
+SELECT id, source_offer_id, source_item_id, status, price_expected, price_discounted, list_price, sale_price,
+       timestamp_inserted, timestamp_expires
+FROM ({UPSERT_DEALS_SQL})
+"""
+
+
+# Reference SQL (DuckDB) for the deals an ingest returns; new ids follow the
+# first sighting of each new offer, as the job assigns them.
+INGEST_SQL = _ingest_sql()
