@@ -105,6 +105,36 @@ def item_clusters(acc: DataFrame, stored_items: DataFrame, photo_landings: DataF
     )
 
 
+def photo_coverage(acc: DataFrame, photo_landings: DataFrame) -> DataFrame:
+    """Per pull: photos its accepted observations need, their distinct urls,
+    how many of those have good landed bytes, and the bytes landed for them.
+
+    Watches the photo crawler: a falling share of covered urls shows
+    downloads failing or lagging behind the feed."""
+    manifest = ob.photo_manifest(acc).filter(F.col("url").isNotNull())
+    sizes = photos.content_digests(photo_landings).select("url", "bytes")
+    per_url = manifest.select("run_id", "url").distinct().join(sizes, "url", "left")
+    urls = per_url.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("urls"),
+        F.count("bytes").alias("urls_ok"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"),
+    )
+    needed = ob.photo_manifest(acc).groupBy("run_id").agg(F.count(F.lit(1)).alias("photos"))
+    return needed.join(urls, "run_id", "left").select(
+        "run_id", "photos",
+        F.coalesce("urls", F.lit(0)).alias("urls"),
+        F.coalesce("urls_ok", F.lit(0)).alias("urls_ok"),
+        F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"),
+        (F.coalesce("urls_ok", F.lit(0)) / F.col("urls")).cast("double").alias("coverage"),
+    )
+
+
+def photo_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Photo download coverage of each pull."""
+    t = Tables(spark, tables_dir)
+    return photo_coverage(ob.accepted(ob.build(t.feed_pages, t.offer_responses)), t.photo_files)
+
+
 def photo_fetch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Needed photos of loaded items with their landed bytes."""
     t = Tables(spark, tables_dir)
@@ -162,3 +192,28 @@ FROM needed n LEFT JOIN content c ON c.url = n.url
 
 # Reference SQL (DuckDB): needed photos with the latest good bytes of their url.
 PHOTO_FETCH_SQL = _photo_fetch_sql()
+
+
+def _coverage_sql() -> str:
+    from offerline.operators.observations import PHOTO_MANIFEST_SQL
+
+    return f"""
+WITH manifest AS ({PHOTO_MANIFEST_SQL}),
+sizes AS (
+    SELECT url, CAST(octet_length(arg_max(content, fetched_at)) AS BIGINT) AS bytes FROM photo_files
+    WHERE status = 200 AND content IS NOT NULL GROUP BY url
+), per_url AS (
+    SELECT m.run_id, m.url, s.bytes FROM (SELECT DISTINCT run_id, url FROM manifest WHERE url IS NOT NULL) m
+    LEFT JOIN sizes s USING (url)
+), urls AS (
+    SELECT run_id, count(*) AS urls, count(bytes) AS urls_ok, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+    FROM per_url GROUP BY run_id
+)
+SELECT n.run_id, n.photos, coalesce(u.urls, 0) AS urls, coalesce(u.urls_ok, 0) AS urls_ok,
+       coalesce(u.bytes, 0) AS bytes, CAST(coalesce(u.urls_ok, 0) AS DOUBLE) / u.urls AS coverage
+FROM (SELECT run_id, count(*) AS photos FROM manifest GROUP BY run_id) n LEFT JOIN urls u USING (run_id)
+"""
+
+
+# Reference SQL (DuckDB) for photo download coverage per pull.
+PHOTO_COVERAGE_SQL = _coverage_sql()
