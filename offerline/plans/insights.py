@@ -404,6 +404,27 @@ def price_anomalies(acc: DataFrame) -> DataFrame:
     )
 
 
+def brand_price_index(acc: DataFrame) -> DataFrame:
+    """Per brand label key and UTC day of sighting: live offers seen and the
+    lower median of their discounts (each offer's latest sighting that day),
+    for brand price-trend charts. The median is exact and computed without
+    gathering a brand's offers in one task."""
+    lp, sp = F.col("list_price_exact"), F.col("sale_price_exact")
+    live = acc.filter(
+        (F.coalesce(F.col("brand_name"), F.lit("")) != "") & F.col("offer_id").isNotNull()
+        & (lp > 0) & sp.isNotNull() & ~F.coalesce(F.col("is_sold_out"), F.lit(False))
+    ).withColumn("day", F.to_date("observed_at")).withColumn("brand_key", label_key("brand_name"))
+    per_offer = live.groupBy("brand_key", "day", "offer_id").agg(
+        F.max_by(F.struct(lp.alias("l"), sp.alias("s")), ob.seq_struct()).alias("p")
+    ).select(
+        "brand_key", "day", "offer_id",
+        (F.lit(1.0) - F.col("p.s").cast("double") / F.col("p.l").cast("double")).alias("discount"),
+    )
+    medians = lower_median(per_offer, ["brand_key", "day"], "discount", "median_discount")
+    counts = per_offer.groupBy("brand_key", "day").agg(F.count(F.lit(1)).alias("offers"))
+    return counts.join(medians, ["brand_key", "day"]).select("brand_key", "day", "offers", "median_discount")
+
+
 def _acc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted observations, parsed once and written below the checkpoint
     folder, since most insights read them from several branches."""
@@ -484,6 +505,10 @@ def price_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_anomalies(_acc(spark, tables_dir))
 
 
+def brand_price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return brand_price_index(_acc(spark, tables_dir))
+
+
 def title_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_terms(_acc(spark, tables_dir))
 
@@ -746,3 +771,31 @@ FROM per_offer GROUP BY 1 HAVING count(*) >= 2
 
 
 OFFER_RECURRENCE_SQL = _recurrence_sql()
+
+
+def _brand_index_sql() -> str:
+    from offerline.operators.observations import accepted_sql
+
+    return f"""
+WITH acc AS (
+    SELECT *, CAST(e_full->>'$.Items[0].ListPrice' AS DECIMAL(18,6)) AS l,
+              CAST(e_full->>'$.Items[0].SalePrice' AS DECIMAL(18,6)) AS s
+    FROM ({accepted_sql()})
+), live AS (
+    SELECT lower(strip_accents(rtrim(brand_name, ' '))) AS brand_key,
+           CAST(observed_at AT TIME ZONE 'UTC' AS DATE) AS day, offer_id, run_id, page, pos, l, s
+    FROM acc WHERE coalesce(brand_name, '') <> '' AND offer_id IS NOT NULL AND l > 0 AND s IS NOT NULL
+               AND NOT coalesce(is_sold_out, FALSE)
+), per_offer AS (
+    SELECT brand_key, day, offer_id,
+           1.0 - CAST(arg_max(s, (run_id, page, pos)) AS DOUBLE) / CAST(arg_max(l, (run_id, page, pos)) AS DOUBLE)
+               AS discount
+    FROM live GROUP BY 1, 2, 3
+)
+SELECT brand_key, day, count(*) AS offers, quantile_disc(discount, 0.5) AS median_discount
+FROM per_offer GROUP BY 1, 2
+"""
+
+
+# Reference SQL (DuckDB) for the brand price index.
+BRAND_PRICE_INDEX_SQL = _brand_index_sql()
