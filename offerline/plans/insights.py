@@ -425,6 +425,30 @@ def brand_price_index(acc: DataFrame) -> DataFrame:
     return counts.join(medians, ["brand_key", "day"]).select("brand_key", "day", "offers", "median_discount")
 
 
+STALE_AS_OF = datetime(2026, 9, 1, 0, 0, 0)
+STALE_DAYS = 30
+
+
+def stale_items(deals: DataFrame, items: DataFrame, as_of: datetime = STALE_AS_OF,
+                days: int = STALE_DAYS) -> DataFrame:
+    """Stored items whose latest deal expired more than ``days`` days before
+    ``as_of`` (UTC), with their deal count, as candidates for archiving.
+    Items with a deal of unknown expiry are kept, as they may still run."""
+    instant = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    per_item = deals.filter(F.col("id_items").isNotNull()).groupBy("id_items").agg(
+        F.max("timestamp_expires").alias("last_expires"),
+        F.count(F.lit(1)).alias("deals"),
+        F.count("timestamp_expires").alias("_known"),
+    )
+    stale = per_item.filter(
+        (F.col("_known") == F.col("deals"))
+        & (F.col("last_expires") < instant - F.make_interval(days=F.lit(days)))
+    )
+    return items.select("id", "source_item_id").join(
+        stale.withColumnRenamed("id_items", "id"), "id"
+    ).select("id", "source_item_id", "last_expires", "deals")
+
+
 def _acc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted observations, parsed once and written below the checkpoint
     folder, since most insights read them from several branches."""
@@ -509,6 +533,11 @@ def brand_price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return brand_price_index(_acc(spark, tables_dir))
 
 
+def stale_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return stale_items(t.stored_deals, t.stored_items)
+
+
 def title_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_terms(_acc(spark, tables_dir))
 
@@ -799,3 +828,16 @@ FROM per_offer GROUP BY 1, 2
 
 # Reference SQL (DuckDB) for the brand price index.
 BRAND_PRICE_INDEX_SQL = _brand_index_sql()
+
+
+# Reference SQL (DuckDB) for stale items.
+STALE_ITEMS_SQL = """
+WITH per_item AS (
+    SELECT id_items, max(timestamp_expires) AS last_expires, count(*) AS deals,
+           count(timestamp_expires) AS known
+    FROM stored_deals WHERE id_items IS NOT NULL GROUP BY id_items
+)
+SELECT i.id, i.source_item_id, p.last_expires, p.deals
+FROM stored_items i JOIN per_item p ON p.id_items = i.id
+WHERE p.known = p.deals AND p.last_expires < TIMESTAMPTZ '2026-09-01 00:00:00+00' - INTERVAL 30 DAY
+"""
