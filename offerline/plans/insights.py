@@ -210,20 +210,45 @@ def approx_distinct_items(acc: DataFrame) -> DataFrame:
 
 # Rank accuracy of percentile_approx: error at most 1/ACCURACY of the count.
 QUANTILE_ACCURACY = 10_000
+# Accepted distance of a quantile's count from its rank: 1% of the group plus one.
+RANK_TOLERANCE = 0.01
 
 
 def approx_price_quantiles(acc: DataFrame) -> DataFrame:
-    """Median and 90th percentile of latest sale prices per top category."""
+    """Median and 90th percentile of latest sale prices per top category.
+
+    ``percentile_approx`` gives each quantile from a mergeable sketch. When
+    the value it returns is repeated, the number of prices at or below it
+    can overshoot the quantile's rank by the size of the tie; the next lower
+    price is then taken instead if its count is within the rank tolerance
+    and the returned value's is not. The counts come from one more grouped
+    pass, combined on the map side."""
     latest = latest_per_offer(acc.filter(F.col("sale_price_exact").isNotNull()),
                               ["categories", "sale_price_exact"])
     tops = _offer_label_keys(latest).select(
         "offer_id", F.split("label_key", "/", 2).getItem(0).alias("top_category")
     ).distinct()
     priced = tops.join(latest.select("offer_id", F.col("sale_price_exact").cast("double").alias("s")), "offer_id")
-    return priced.groupBy("top_category").agg(
+    sketch = priced.groupBy("top_category").agg(
         F.count(F.lit(1)).alias("offers"),
         F.percentile_approx("s", F.array(F.lit(0.5), F.lit(0.9)), QUANTILE_ACCURACY).alias("_q"),
-    ).select("top_category", "offers", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+    )
+    counted = priced.join(sketch, "top_category").groupBy("top_category", "offers", "_q").agg(
+        *[agg for i in (0, 1) for agg in (
+            F.sum((F.col("s") < F.col("_q")[i]).cast("long")).alias(f"_lt{i}"),
+            F.sum((F.col("s") <= F.col("_q")[i]).cast("long")).alias(f"_le{i}"),
+            F.max(F.when(F.col("s") < F.col("_q")[i], F.col("s"))).alias(f"_below{i}"),
+        )]
+    )
+
+    def pick(i: int, q: float) -> Column:
+        target = F.col("offers") * F.lit(q)
+        tolerance = F.col("offers") * F.lit(RANK_TOLERANCE) + F.lit(1.0)
+        value_fits = F.abs(F.col(f"_le{i}") - target) <= tolerance
+        below_fits = F.col(f"_below{i}").isNotNull() & (F.abs(F.col(f"_lt{i}") - target) <= tolerance)
+        return F.when(~value_fits & below_fits, F.col(f"_below{i}")).otherwise(F.col("_q")[i])
+
+    return counted.select("top_category", "offers", pick(0, 0.5).alias("p50"), pick(1, 0.9).alias("p90"))
 
 
 SESSION_GAP_HOURS = 36

@@ -53,3 +53,28 @@ def test_approx_distinct_items_exact_for_small_groups(spark):
             assert est[k] == n
         else:
             assert abs(est[k] - n) <= 0.05 * n
+
+
+def test_price_quantiles_within_rank_error(spark):
+    t = Tables(spark, tables_dir("sf0.01"))
+    acc = ob.accepted(ob.build(t.feed_pages, t.offer_responses))
+    got = {r.top_category: r for r in insights.approx_price_quantiles(acc).collect()}
+    latest = insights.latest_per_offer(acc.filter("sale_price_exact is not null"), ["categories", "sale_price_exact"])
+    from offerline.functions.text import fold_label
+
+    groups = {}
+    for r in latest.collect():
+        tops = {fold_label(c).split("/", 1)[0] for c in (r.categories or []) if c is not None}
+        for top in tops:
+            groups.setdefault(top, []).append(float(r.sale_price_exact))
+    assert set(got) == set(groups)
+    for top, values in groups.items():
+        n = len(values)
+        assert got[top].offers == n
+        for q, v in ((0.5, got[top].p50), (0.9, got[top].p90)):
+            assert v in values
+            at_or_below = sum(1 for x in values if x <= v)
+            below = sum(1 for x in values if x < v)
+            tolerance = 0.01 * n + 1
+            # With repeated prices the value covers ranks below+1 .. at_or_below.
+            assert below - tolerance <= q * n <= at_or_below + tolerance
