@@ -16,6 +16,7 @@ than from the raw landings.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +62,14 @@ def merge_all(
     write a result and return it read back; the default keeps it lazy.
     Results carry describing columns beyond the store schema.
     """
-    items = materialize("items", merge.upsert_items(stored["items"], ob.item_rows(acc), run_ts))
-    brands = materialize("brands", merge.upsert_brands(stored["brands"], ob.brand_rows(acc), run_ts))
-    categories = materialize(
-        "categories", merge.ensure_categories(stored["categories"], ob.category_rows(acc), run_ts)
-    )
+    # The three merges are independent, so they run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        items_f = pool.submit(materialize, "items", merge.upsert_items(stored["items"], ob.item_rows(acc), run_ts))
+        brands_f = pool.submit(materialize, "brands", merge.upsert_brands(stored["brands"], ob.brand_rows(acc), run_ts))
+        categories_f = pool.submit(
+            materialize, "categories", merge.ensure_categories(stored["categories"], ob.category_rows(acc), run_ts)
+        )
+        items, brands, categories = items_f.result(), brands_f.result(), categories_f.result()
     deals = materialize("deals", merge.upsert_deals(stored["deals"], ob.deal_rows(acc), items))
     item_brands = merge.upsert_item_brands(
         stored["item_brands"], ob.brand_rows(acc), items, brands, run_ts

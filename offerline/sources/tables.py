@@ -9,6 +9,7 @@ lists every table.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,14 +56,22 @@ class Tables:
         return self[name]
 
 
-def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> str:
+def write_snapshot(
+    spark: SparkSession, tables: dict[str, DataFrame], folder: str, parallel_writes: int = 4
+) -> str:
     """Write every table under ``folder`` and then the manifest.
 
-    Each table is written in full before the manifest, so a reader that
-    finds the manifest finds every table complete. ``folder`` must be new.
+    Tables are written as concurrent Spark jobs (up to ``parallel_writes``
+    at a time) so that small tables do not leave the cluster idle. Each
+    table is written in full before the manifest, so a reader that finds
+    the manifest finds every table complete. ``folder`` must be new.
     """
-    for name, df in tables.items():
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         df.write.mode("errorifexists").parquet(table_path(folder, name))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        list(pool.map(write, tables.items()))
     manifest = spark.createDataFrame([(name,) for name in tables], "table string")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/_manifest")
     return folder
