@@ -12,7 +12,6 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerline import session as sess
 
@@ -92,12 +91,3 @@ def read_snapshot(spark: SparkSession, folder: str, names: Iterable[str]) -> dic
     if not snapshot_complete(spark, folder, names):
         raise ValueError(f"snapshot {folder} is incomplete")
     return {name: read_table(spark, folder, name) for name in names}
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    """An empty DataFrame with the schema of ``df``."""
-    return df.limit(0)
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
