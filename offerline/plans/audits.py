@@ -304,43 +304,53 @@ def category_ancestors(categories: DataFrame) -> DataFrame:
 # Jobs over a folder of tables.
 
 def link_integrity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored references whose value names no row of the referenced table (tables read from ``tables_dir``)."""
     return link_integrity(Tables(spark, tables_dir))
 
 
 def stored_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Natural keys stored on more than one item or deal row (tables read from ``tables_dir``)."""
     return stored_duplicates(Tables(spark, tables_dir))
 
 
 def duplicate_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored brands and categories whose label keys coincide (tables read from ``tables_dir``)."""
     return duplicate_labels(Tables(spark, tables_dir))
 
 
 def duplicate_landings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units landed twice or more, with good, distinct and exact-repeat counts (tables read from ``tables_dir``)."""
     return duplicate_landings(Tables(spark, tables_dir))
 
 
 def late_landings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landings at or after the start of the same shard's next pull (tables read from ``tables_dir``)."""
     return late_landings(Tables(spark, tables_dir))
 
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pull: pages, entries, offers, request failures, rejections, timing (tables read from ``tables_dir``)."""
     return run_summary(Tables(spark, tables_dir))
 
 
 def feed_detail_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields where a detail record disagrees with its feed entry (tables read from ``tables_dir``)."""
     t = Tables(spark, tables_dir)
     return feed_detail_mismatch(ob.build(t.feed_pages, t.offer_responses))
 
 
 def category_tree_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hierarchy implied by slash-separated label keys (tables read from ``tables_dir``)."""
     return category_tree(Tables(spark, tables_dir).stored_categories)
 
 
 def category_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deals under each category node, descendants included (tables read from ``tables_dir``)."""
     return category_rollup(Tables(spark, tables_dir))
 
 
 def category_ancestors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parent-pointer walk of every stored category to its root (tables read from ``tables_dir``)."""
     return category_ancestors(Tables(spark, tables_dir).stored_categories)
 
 

@@ -482,88 +482,109 @@ def _acc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deal_lifetimes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed life of each offer (tables read from ``tables_dir``)."""
     return deal_lifetimes(_acc(spark, tables_dir))
 
 
 def price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's sale-price observations where the price changed (tables read from ``tables_dir``)."""
     return price_history(_acc(spark, tables_dir))
 
 
 def price_drops_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations whose sale price fell since the offer's previous one (tables read from ``tables_dir``)."""
     return price_drops(_acc(spark, tables_dir))
 
 
 def active_deals_at_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored deals live at ``at`` (a UTC instant) (tables read from ``tables_dir``)."""
     return active_deals_at(Tables(spark, tables_dir).stored_deals)
 
 
 def expiring_soon_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest sightings of live offers that end within the window (tables read from ``tables_dir``)."""
     return expiring_soon(_acc(spark, tables_dir))
 
 
 def daily_new_deals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers per UTC start day, branded and sold-out counts (tables read from ``tables_dir``)."""
     return daily_new_deals(_acc(spark, tables_dir))
 
 
 def discount_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discount statistics per category label over latest sightings (tables read from ``tables_dir``)."""
     return discount_by_category(_acc(spark, tables_dir))
 
 
 def brand_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The brands with the most distinct offers (tables read from ``tables_dir``)."""
     return brand_leaderboard(_acc(spark, tables_dir))
 
 
 def approx_distinct_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct first-variant items per category label key (tables read from ``tables_dir``)."""
     return approx_distinct_items(_acc(spark, tables_dir))
 
 
 def approx_price_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of latest sale prices per top category (tables read from ``tables_dir``)."""
     return approx_price_quantiles(_acc(spark, tables_dir))
 
 
 def listing_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's sightings split at gaps of more than ``gap_hours`` (tables read from ``tables_dir``)."""
     return listing_sessions(_acc(spark, tables_dir))
 
 
 def category_sell_through_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sold-out share and time to sell per category label key (tables read from ``tables_dir``)."""
     return category_sell_through(_acc(spark, tables_dir))
 
 
 def attribute_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute key/value pairs of latest first variants (tables read from ``tables_dir``)."""
     return attribute_mix(_acc(spark, tables_dir))
 
 
 def shipping_exclusions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers excluding each state, plus offers excluding PO boxes (tables read from ``tables_dir``)."""
     return shipping_exclusions(_acc(spark, tables_dir))
 
 
 def offer_recurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items offered under two or more offers, observed or stored (tables read from ``tables_dir``)."""
     t = Tables(spark, tables_dir)
     return offer_recurrence(_acc(spark, tables_dir), t.stored_deals, t.stored_items)
 
 
 def top_discounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deepest discounts of each pull (tables read from ``tables_dir``)."""
     return top_discounts(_acc(spark, tables_dir))
 
 
 def price_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers and sold-out offers per band of latest sale price (tables read from ``tables_dir``)."""
     return price_bands(_acc(spark, tables_dir))
 
 
 def price_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted observations with missing, zero, inverted or implausible prices (tables read from ``tables_dir``)."""
     return price_anomalies(_acc(spark, tables_dir))
 
 
 def brand_price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per brand label key and UTC day of sighting: live offers seen and the (tables read from ``tables_dir``)."""
     return brand_price_index(_acc(spark, tables_dir))
 
 
 def stale_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored items whose latest deal expired more than ``days`` days before (tables read from ``tables_dir``)."""
     t = Tables(spark, tables_dir)
     return stale_items(t.stored_deals, t.stored_items)
 
 
 def title_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers and occurrences per title term of latest titles (tables read from ``tables_dir``)."""
     return title_terms(_acc(spark, tables_dir))
 
 

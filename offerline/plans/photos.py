@@ -142,10 +142,12 @@ def photo_fetch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def photo_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Urls whose latest good bytes are identical to another url's (tables read from ``tables_dir``)."""
     return photo_duplicates(Tables(spark, tables_dir).photo_files)
 
 
 def item_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items linked through a shared ASIN or byte-identical photos, grouped (tables read from ``tables_dir``)."""
     t = Tables(spark, tables_dir)
     acc = ob.accepted(sess.materialize(ob.build(t.feed_pages, t.offer_responses)))
     return item_clusters(acc, t.stored_items, t.photo_files)

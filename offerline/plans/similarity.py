@@ -69,5 +69,6 @@ def near_duplicate_titles(acc: DataFrame, threshold: float = THRESHOLD) -> DataF
 
 
 def near_duplicate_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of different items whose title term sets have Jaccard (tables read from ``tables_dir``)."""
     t = Tables(spark, tables_dir)
     return near_duplicate_titles(ob.accepted(sess.materialize(ob.build(t.feed_pages, t.offer_responses))))
