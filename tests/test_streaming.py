@@ -44,3 +44,24 @@ def test_feed_volume_counts_every_entry(spark):
     from offerline.sources import feed
 
     assert volume.agg(F.sum("entries")).first()[0] == feed.feed_scan(Tables(spark, folder).feed_pages).count()
+
+
+def test_replaying_a_micro_batch_changes_nothing(spark):
+    from offerline.streaming import landing
+
+    folder = tables_dir("sf0.001")
+    t = Tables(spark, folder)
+    root = f"{checkpoint_root(spark)}/replay-test-{uuid.uuid4().hex}"
+    batch = landing._envelope(t.feed_pages, "feed_pages").unionByName(
+        landing._envelope(t.offer_responses, "offer_responses")
+    )
+    names = list(ingest.STORE_SCHEMAS)
+    handle = landing.fold_batch(spark, root, ["feed_pages", "offer_responses"], jobs._ingest_build(folder), names)
+    handle(batch, 0)
+    first = landing.latest_snapshot(spark, root, names)
+    once = {n: _rows(read_table(spark, first, n)) for n in names}
+    handle(batch, 0)
+    again = {n: _rows(read_table(spark, f, n)) for n, f in
+             ((n, landing.latest_snapshot(spark, root, names)) for n in names)}
+    assert once == again
+    assert spark.read.parquet(f"{root}/landed/feed_pages").count() == t.feed_pages.count()
