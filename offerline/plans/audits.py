@@ -565,3 +565,40 @@ SELECT id, coalesce(status, 'root_reached') AS status,
        CASE WHEN status = 'cycle' THEN NULL ELSE path END AS path_ids
 FROM finished
 """
+
+
+def landing_quality(tables: Tables) -> DataFrame:
+    """Per landed table and pull: landings, failed requests (status other
+    than 200) and bodies that came back with status 200 but do not parse,
+    so that unparseable bodies are counted rather than silently skipped."""
+    pages = feed.parse_pages(tables.feed_pages).select(
+        F.lit("feed_pages").alias("source_table"), "run_id", "status", "good"
+    )
+    responses = offers.parse_responses(tables.offer_responses).select(
+        F.lit("offer_responses").alias("source_table"), "run_id", "status", "good"
+    )
+    return pages.unionByName(responses).groupBy("source_table", "run_id").agg(
+        F.count(F.lit(1)).alias("landings"),
+        F.sum((F.col("status") != 200).cast("long")).alias("failed"),
+        F.sum(((F.col("status") == 200) & ~F.col("good")).cast("long")).alias("unparseable"),
+    )
+
+
+def landing_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed and unparseable landings per table and pull (tables read from ``tables_dir``)."""
+    return landing_quality(Tables(spark, tables_dir))
+
+
+LANDING_QUALITY_SQL = """
+SELECT 'feed_pages' AS source_table, run_id, count(*) AS landings,
+       count(*) FILTER (WHERE status <> 200) AS failed,
+       count(*) FILTER (WHERE status = 200 AND NOT coalesce(
+           CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END, FALSE)) AS unparseable
+FROM feed_pages GROUP BY run_id
+UNION ALL
+SELECT 'offer_responses', run_id, count(*),
+       count(*) FILTER (WHERE status <> 200),
+       count(*) FILTER (WHERE status = 200 AND NOT coalesce(
+           CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE FALSE END, FALSE))
+FROM offer_responses GROUP BY run_id
+"""

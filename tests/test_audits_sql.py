@@ -18,6 +18,7 @@ CASES = [
     ("category_tree", audits.category_tree_job, audits.CATEGORY_TREE_SQL),
     ("category_rollup", audits.category_rollup_job, audits.CATEGORY_ROLLUP_SQL),
     ("duplicate_labels", audits.duplicate_labels_job, audits.DUPLICATE_LABELS_SQL),
+    ("landing_quality", audits.landing_quality_job, audits.LANDING_QUALITY_SQL),
 ]
 
 
