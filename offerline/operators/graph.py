@@ -13,33 +13,57 @@ from pyspark.sql import functions as F
 from offerline import session as sess
 
 
+def link_components(links: DataFrame) -> DataFrame:
+    """Label every vertex that has a link with the smallest vertex it reaches.
+
+    ``links`` has two columns of vertices; direction, repeats and self-links
+    do not matter, and vertices without another to reach are left out. Each
+    round hooks every vertex to whichever of itself and its neighbours has
+    the smallest hash, follows that pointer once more, and replaces vertices
+    by what they point at. Hash order keeps pointer paths short, so links die
+    out after a number of rounds that grows with the logarithm of the longest
+    path, and the remaining links shrink in each. Returns (vertex, component).
+    """
+    left, right = links.columns
+    links = sess.materialize(
+        links.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b")).filter("a < b").distinct()
+    )
+    labels = links.select(F.explode(F.array("a", "b")).alias("vertex")).distinct().withColumn("root", F.col("vertex"))
+    while links.limit(1).count():
+        ends = links.select("a", "b").union(links.select("b", "a"))
+        best = ends.groupBy("a").agg(F.min(F.struct(F.xxhash64("b").alias("h"), "b")).alias("m"))
+        hook = sess.materialize(best.select(
+            F.col("a").alias("v"), F.when(F.xxhash64("a") < F.col("m.h"), F.col("a")).otherwise(F.col("m.b")).alias("p")
+        ))
+        above = hook.select(F.col("v").alias("p"), F.col("p").alias("pp"))
+        hook = sess.materialize(hook.join(above, "p", "left").select("v", F.coalesce("pp", "p").alias("p")))
+        labels = sess.materialize(
+            labels.join(hook, labels["root"] == hook["v"], "left").select("vertex", F.coalesce("p", "root").alias("root"))
+        )
+        a = hook.select(F.col("v").alias("a"), F.col("p").alias("pa"))
+        b = hook.select(F.col("v").alias("b"), F.col("p").alias("pb"))
+        links = sess.materialize(
+            links.join(a, "a").join(b, "b").select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b"))
+            .filter("a < b").distinct()
+        )
+    least = labels.groupBy("root").agg(F.min("vertex").alias("component"))
+    return labels.join(least, "root").select("vertex", "component")
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
     ``vertices`` has a ``vertex`` column; ``edges`` links vertices to shared
-    ``token`` values (an ASIN, a photo digest), so a token held by many
-    vertices costs one row per vertex rather than one per pair. Each round
-    every token takes the smallest label among its vertices and every vertex
-    the smallest label among its tokens; both are grouped aggregations that
-    combine on the map side, so a hot token never lands whole in one task.
-    The loop ends when no label changes, after at most the component
-    diameter rounds.
+    ``token`` values (an ASIN, a photo digest). Every vertex is linked to the
+    smallest vertex with the same token, so a token held by many vertices
+    costs one link per vertex rather than one per pair.
     """
-    edges = sess.materialize(edges.select("vertex", "token"))
-    labels = sess.materialize(vertices.select("vertex", F.col("vertex").alias("component")))
-    while True:
-        token_min = edges.join(labels, "vertex").groupBy("token").agg(F.min("component").alias("t_min"))
-        offered = edges.join(token_min, "token").groupBy("vertex").agg(F.min("t_min").alias("offer"))
-        updated = labels.join(offered, "vertex", "left").select(
-            "vertex",
-            F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_moved"),
-        )
-        updated = sess.materialize(updated)
-        moved = updated.filter("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels
+    edges = sess.materialize(edges.select("vertex", "token").distinct())
+    first = edges.groupBy("token").agg(F.min("vertex").alias("first"))
+    found = link_components(edges.join(first, "token").select("vertex", "first"))
+    return vertices.select("vertex").join(found, "vertex", "left").select(
+        "vertex", F.coalesce("component", "vertex").alias("component")
+    )
 
 
 def walk_parents(nodes: DataFrame) -> DataFrame:
