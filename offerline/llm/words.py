@@ -38,6 +38,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return z
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z lower-cased."""
+    return _LOWER[data]
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a text column without copying; null counts as empty."""
     if column.null_count:
