@@ -34,10 +34,10 @@ def item_terms(acc: DataFrame) -> DataFrame:
 
 def band_keys(items: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(item, band, band hash) for each band of each item's signature."""
-    signature = [
-        F.array_min(F.transform("terms", lambda t, seed=seed: F.xxhash64(F.lit(seed), t)))
-        for seed in range(bands * rows)
-    ]
+    def smallest(seed: int):
+        return F.array_min(F.transform("terms", lambda t: F.xxhash64(F.lit(seed), t)))
+
+    signature = [smallest(seed) for seed in range(bands * rows)]
     band_hashes = F.array(*[
         F.struct(F.lit(b).alias("band"), F.xxhash64(*signature[b * rows:(b + 1) * rows]).alias("h"))
         for b in range(bands)
