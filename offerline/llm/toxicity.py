@@ -25,11 +25,11 @@ WINDOW, STRIDE = 64, 48
 HIDDEN, WORD_SIZE, CHAR_SIZE = 8, 8, 4
 TRIGRAMS = 4096
 # Bounds of the training sample and of the known words.
-TRAIN_TEXTS = 2500
+TRAIN_TEXTS = 1500
 TRAIN_WINDOWS = 24
 KNOWN_WORDS = 20_000
 # Small samples are passed over more often, up to about so many steps.
-EPOCHS, STEPS, BATCH, RATE = 10, 600, 128, 0.01
+EPOCHS, STEPS, BATCH, RATE = 5, 400, 128, 0.01
 REJECT_AT = 0.7
 
 
