@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from offerline import session as sess
 from offerline.llm.columns import unused
@@ -65,7 +66,7 @@ def repeated_runs(lines: DataFrame, min_lines: int = 1) -> DataFrame:
     return found.groupBy("key", "line").agg(F.max("depth").alias("depth"))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _without(text: pd.Series, runs: pd.Series) -> pd.Series:
     out = []
     for said, dropped in zip(text, runs):
