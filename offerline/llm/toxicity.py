@@ -173,30 +173,32 @@ def train(samples: list[tuple[list[str], int]], seed: int = 5) -> Network:
     if len(set(label.tolist())) < 2:
         return Network(np.zeros(0, np.uint64))
     column = pa.array(flat, pa.string())
-    found = W.words(next(W.blocks(column, 1 << 62)))
-    where = np.repeat(owner, np.diff(found.bounds))
-    distinct = np.unique(np.stack([found.hashes, where.astype(np.uint64)]), axis=1)[0]
-    words, texts_with = np.unique(distinct, return_counts=True)
+    seen = []
+    for block in W.blocks(column):
+        found = W.words(block)
+        where = np.repeat(owner[block.first:block.last], np.diff(found.bounds)).astype(np.uint64)
+        seen.append(np.unique(np.stack([found.hashes, where]), axis=1))
+    words, texts_with = np.unique(np.unique(np.concatenate(seen, axis=1), axis=1)[0], return_counts=True)
     often = np.argsort(-texts_with, kind="stable")[:KNOWN_WORDS]
     net = Network(np.sort(words[often[texts_with[often] > 2]]))
     rng = np.random.default_rng(seed)
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.p.items()}
-    whole = Windows(next(W.blocks(column, 1 << 62)), net.known)
     rounds = 0
     epochs = max(EPOCHS, min(60, STEPS * BATCH // (2 * len(texts))))
     for epoch in range(epochs):
-        score = net.score(whole) if epoch else rng.random(len(whole.start))
+        # Each sampled window has at most WINDOW words, so it is one window again.
+        score = np.concatenate([net.score(Windows(b, net.known)) for b in W.blocks(column)]) if epoch else rng.random(len(flat))
         # The top window stands for its text, and a random one too if the text is clean.
-        order = np.lexsort((score, owner[whole.text]))
-        top = order[np.append(np.flatnonzero(np.diff(owner[whole.text][order])), len(order) - 1)]
-        clean = np.flatnonzero(label[owner[whole.text]] == 0)
+        order = np.lexsort((score, owner))
+        top = order[np.append(np.flatnonzero(np.diff(owner[order])), len(order) - 1)]
+        clean = np.flatnonzero(label[owner] == 0)
         pick = np.concatenate([top, rng.choice(clean, min(len(clean), len(top)), replace=False)])
         rng.shuffle(pick)
         for i in range(0, len(pick), BATCH):
             part = pick[i:i + BATCH]
-            some = pa.array([flat[j] for j in whole.text[part]], pa.string())
+            some = pa.array([flat[j] for j in part], pa.string())
             w = Windows(next(W.blocks(some, 1 << 62)), net.known)
-            y = label[owner[whole.text[part]]]
+            y = label[owner[part]]
             grads = net.gradients(w, np.arange(len(w.start)), y)
             rounds += 1
             for k, g in grads.items():
