@@ -18,7 +18,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-MEMORY_WORDS = 800_000
+MEMORY_WORDS = 200_000
 # How the byte-level pre-tokenizer splits a text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _UNSAFE = re.compile(r"\s \s")
