@@ -10,7 +10,10 @@ the check and the re-serialisation run in an Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import json
+import math
+import re
 import sys
+import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -29,21 +32,36 @@ def _reject_constant(name: str):
     raise ValueError(f"not a JSON value: {name}")
 
 
-def parse_strict_json(text: str):
+def parse_strict_json(text: str, **numbers):
     """Parse ``text`` as exactly one RFC 8259 JSON value, or raise ValueError.
 
     A repeated key keeps its last value at its first position.
     """
-    return json.loads(text, parse_constant=_reject_constant)
+    return json.loads(text, parse_constant=_reject_constant, **numbers)
 
 
 def render_json_text(text: str) -> str | None:
     """Indented form of a JSON text, or None when it is not one JSON value."""
+    mark, kept = uuid.uuid4().hex, []
+
+    def keep(number: str) -> str:
+        kept.append(number)
+        return f"{mark}{len(kept) - 1}"
+
+    def whole(number: str):
+        return int(number) if len(number) < 4000 else keep(number)
+
+    def real(number: str):
+        return keep(number) if math.isinf(float(number)) else float(number)
+
     try:
-        value = parse_strict_json(text)
+        value = parse_strict_json(text, parse_int=whole, parse_float=real)
     except (ValueError, RecursionError):
         return None
-    return json.dumps(value, indent=2, ensure_ascii=False)
+    shown = json.dumps(value, indent=2, ensure_ascii=False)
+    if kept:  # numbers too large for Python keep their source text
+        shown = re.sub(f'"{mark}(\\d+)"', lambda m: kept[int(m[1])], shown)
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", shown)
 
 
 @pandas_udf(T.StringType())

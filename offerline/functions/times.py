@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 ISO_DATE_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:T(\d{2}):(\d{2}):(\d{2})(?:\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:T(\d{2}):(\d{2}):(\d{2})(?:\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 # The text form used where a timestamp is missing or invalid.

@@ -104,8 +104,8 @@ def upsert_deals(stored: DataFrame, rows: DataFrame, items: DataFrame) -> DataFr
 
 def with_item_key(deals: DataFrame, items: DataFrame) -> DataFrame:
     """Add the ``source_item_id`` of the item a deal points at (NULL if none)."""
-    keys = items.groupBy("id").agg(F.min("source_item_id").alias("source_item_id"))
-    return deals.join(keys.withColumnRenamed("id", "id_items"), "id_items", "left")
+    # Item ids are unique, and without an aggregate before it the join can split a hot item.
+    return deals.join(items.select(F.col("id").alias("id_items"), "source_item_id"), "id_items", "left")
 
 
 def with_label_key(df: DataFrame) -> DataFrame:

@@ -324,7 +324,7 @@ def shipping_exclusions(acc: DataFrame) -> DataFrame:
     )
     po_box = methods.filter(F.col("m")["ExcludePOBox"]).agg(
         F.count_distinct("offer_id").alias("offers")
-    ).filter(F.col("offers") > 0).select(F.lit(None).cast("string").alias("state"), "offers")
+    ).select(F.lit(None).cast("string").alias("state"), "offers")
     return states.unionByName(po_box)
 
 
@@ -398,9 +398,10 @@ TERM_PATTERN = r"[\p{L}\p{N}]+"
 
 def title_terms_of(titles: DataFrame) -> DataFrame:
     """(offer_id, term) per term occurrence of each title."""
-    return titles.select(
-        "offer_id", F.explode(F.regexp_extract_all(F.lower("title"), F.lit(TERM_PATTERN), 0)).alias("term")
+    found = titles.select(
+        "offer_id", F.explode(F.regexp_extract_all("title", F.lit(TERM_PATTERN), 0)).alias("term")
     )
+    return found.select("offer_id", F.lower("term").alias("term"))
 
 
 def title_terms(acc: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ def item_terms(acc: DataFrame) -> DataFrame:
     latest = acc.filter(F.col("source_item_id").isNotNull()).groupBy("source_item_id").agg(
         F.max_by("title", ob.seq_struct()).alias("title")
     )
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("title", F.lit(""))), F.lit(TERM_PATTERN), 0))
+    terms = F.array_distinct(F.transform(
+        F.regexp_extract_all(F.coalesce("title", F.lit("")), F.lit(TERM_PATTERN), 0), lambda t: F.lower(t)
+    ))
     return latest.select("source_item_id", terms.alias("terms")).filter(F.size("terms") > 0)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from offerline import session as sess
@@ -76,13 +77,21 @@ def write_snapshot(
     return folder
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None if no such path exists. Any other
+    failure is raised, so unreadable data is never taken for missing data."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def snapshot_complete(spark: SparkSession, folder: str, names: Iterable[str]) -> bool:
     """True when the snapshot's manifest exists and lists every name."""
-    try:
-        listed = {r["table"] for r in spark.read.parquet(f"{folder.rstrip('/')}/_manifest").collect()}
-    except Exception:
-        return False
-    return set(names) <= listed
+    manifest = read_if_present(spark, f"{folder.rstrip('/')}/_manifest")
+    return manifest is not None and set(names) <= {r["table"] for r in manifest.collect()}
 
 
 def read_snapshot(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:

@@ -98,8 +98,10 @@ def incremental_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_ingest.ingest_view(merge.with_item_key(deals, items))
 
 
-def _monitor(spark: SparkSession, tables_dir: str, kind: str, sources: list[str], build_one) -> DataFrame:
-    root = sess.new_run_dir(sess.checkpoint_root(spark), kind)
+def _monitor(spark: SparkSession, tables_dir: str, kind: str, sources: list[str], build_one, root: str | None) -> DataFrame:
+    """Run a monitor over new landings. With the ``root`` of an earlier run it
+    resumes from that run's checkpoint."""
+    root = root or sess.new_run_dir(sess.checkpoint_root(spark), kind)
 
     def build(
         session: SparkSession, landed: dict[str, DataFrame], context: landing.BatchContext
@@ -110,25 +112,25 @@ def _monitor(spark: SparkSession, tables_dir: str, kind: str, sources: list[str]
     return read_table(spark, folder, kind)
 
 
-def feed_volume_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_volume_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Hourly feed volume, maintained from the streamed page landings."""
     return _monitor(spark, tables_dir, "feed_volume", ["feed_pages"],
-                    lambda landed: feed_volume(landed["feed_pages"]))
+                    lambda landed: feed_volume(landed["feed_pages"]), root)
 
 
-def new_offer_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def new_offer_alerts_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """First-sighting alerts, maintained from streamed pages and responses."""
     return _monitor(
         spark, tables_dir, "new_offer_alerts", ["feed_pages", "offer_responses"],
-        lambda landed: new_offer_alerts(ob.accepted(ob.build(landed["feed_pages"], landed["offer_responses"]))),
+        lambda landed: new_offer_alerts(ob.accepted(ob.build(landed["feed_pages"], landed["offer_responses"]))), root,
     )
 
 
-def price_change_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_change_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Sale-price change events, maintained from streamed pulls."""
     return _monitor(
         spark, tables_dir, "price_changes", ["feed_pages", "offer_responses"],
-        lambda landed: price_changes(ob.accepted(ob.build(landed["feed_pages"], landed["offer_responses"]))),
+        lambda landed: price_changes(ob.accepted(ob.build(landed["feed_pages"], landed["offer_responses"]))), root,
     )
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerline import session as sess
-from offerline.sources.tables import snapshot_complete, write_snapshot
+from offerline.sources.tables import read_if_present, snapshot_complete, write_snapshot
 
 FEED_PAGES_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -90,11 +90,11 @@ def landed(spark: SparkSession, root: str, sources: list[str]) -> dict[str, Data
     out = {}
     for source in sources:
         names = SCHEMAS[source].fieldNames()
-        try:
-            df = spark.read.parquet(f"{root}/landed/{source}")
-            out[source] = df.select(*[F.col(n).cast(SCHEMAS[source][n].dataType) for n in names])
-        except Exception:
+        df = read_if_present(spark, f"{root}/landed/{source}")
+        if df is None:
             out[source] = spark.createDataFrame([], SCHEMAS[source])
+        else:
+            out[source] = df.select(*[F.col(n).cast(SCHEMAS[source][n].dataType) for n in names])
     return out
 
 
@@ -103,12 +103,11 @@ def latest_snapshot(
 ) -> str | None:
     """The complete snapshot of the highest batch id (below ``before_batch``
     when given), if any."""
-    try:
-        listing = spark.read.parquet(f"{root}/snapshots/*/*/_manifest").select(
-            F.input_file_name().alias("f")
-        ).distinct().collect()
-    except Exception:
+    manifests = read_if_present(spark, f"{root}/snapshots/*/*/_manifest")
+    if manifests is None:
         return None
+    listing = manifests.select(F.input_file_name().alias("f")).distinct().collect()
+
     def batch_of(folder: str) -> int:
         return int(folder.split("batch=")[1].split("/")[0])
 
@@ -163,7 +162,9 @@ def run(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_seconds)
+    if query.awaitTermination(timeout_seconds) is False:
+        query.stop()
+        raise TimeoutError(f"the stream was stopped after {timeout_seconds} s; run it again to resume")
     if query.exception() is not None:
         raise query.exception()
     folder = latest_snapshot(spark, root, outputs)
