@@ -792,7 +792,7 @@ WITH {acc}, {latest}, methods AS (
 ), states AS (SELECT offer_id, unnest(m.ExcludedStates) AS state FROM methods)
 SELECT state, count(DISTINCT offer_id) AS offers FROM states WHERE state IS NOT NULL GROUP BY state
 UNION ALL
-SELECT NULL, count(DISTINCT offer_id) FROM methods WHERE m.ExcludePOBox HAVING count(DISTINCT offer_id) > 0
+SELECT NULL, count(DISTINCT offer_id) FROM methods WHERE m.ExcludePOBox
 """
     discount = f"""
 WITH {acc}, {latest}, priced AS (
