@@ -1,14 +1,14 @@
 """Near-duplicate embeddings: spherical k-means cells and blocked cosines.
 
-Equal vectors of a label are merged first, so copies cost one row. Vectors are
-then assigned to the nearest of k unit centroids, and a vector is also sent as
-a guest to each lower-numbered cell that a link could reach: for unit vectors
-u, v with cosine >= t, |u - v| <= sqrt(2 - 2t), so if v sits in another cell, u
-is no farther than that from the plane between the two centroids. No link is
-therefore lost to the cell borders. Cells are cut into blocks of at most
-``BLOCK_ROWS`` and only pairs of blocks meet in a task, so a cell that holds a
-large part of all rows is spread out. A block pair returns a count for each
-vector and a spanning forest of its links, never the pairs themselves.
+Equal vectors of a label are merged first, so copies cost one row. Each other
+vector joins the ``PROBES`` cells whose unit centroids are nearest to it, and
+vectors of a label are compared where they share a cell; a pair that shares
+several counts in the lowest-numbered one. Two similar vectors have nearly the
+same nearest centroids, so pairs without a common cell are rare: see
+``tests/llm`` for the share of links found. Cells are cut into blocks of about
+``BLOCK_ROWS`` and a task compares two blocks, so a cell that holds a large part
+of all rows is spread out. It returns a count for each vector and a spanning
+forest of the links, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -24,14 +24,18 @@ from offerline import session as sess
 from offerline.operators.graph import link_components
 
 THRESHOLD = 0.93
-CELL_ROWS = 4000
+CELL_ROWS = 2000
 MAX_CELLS = 4096
 SAMPLE_PER_CELL = 40
+PROBES = 4
 BLOCK_ROWS = 1024
 ROUNDS = 8
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length one; scaled first, so that no square overflows or vanishes."""
+    vectors = vectors.astype(np.float64)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -48,35 +52,51 @@ def spherical_kmeans(vectors: np.ndarray, k: int, seed: int = 7) -> np.ndarray:
     return centres
 
 
-def link_block(a: pd.DataFrame, b: pd.DataFrame | None, threshold: float) -> pd.DataFrame:
-    """Links between two blocks, or within one: (vec, links, other).
+def _met_before(a: np.ndarray, b: np.ndarray, cell: int) -> np.ndarray:
+    """Whether the vectors of each pair of rows also share a cell below ``cell``."""
+    met = np.zeros(len(a), bool)
+    for i in range(a.shape[1]):
+        for j in range(b.shape[1]):
+            met |= (a[:, i] == b[:, j]) & (a[:, i] < cell)
+    return met
+
+
+def smallest_reached(x: np.ndarray, y: np.ndarray, n: int) -> np.ndarray:
+    """The smallest of ``n`` rows that each row reaches over the links x - y."""
+    least = np.arange(n)
+    while True:
+        low = np.minimum(least[x], least[y])
+        if (low == least[x]).all() and (low == least[y]).all():
+            return least
+        np.minimum.at(least, x, low)
+        np.minimum.at(least, y, low)
+        least = least[least]
+
+
+def link_block(a: pd.DataFrame, b: pd.DataFrame | None, cell: int, threshold: float) -> pd.DataFrame:
+    """Links between two blocks of a cell, or within one: (vec, links, other).
 
     ``links`` counts the vectors, copies included, that a row's vector links
-    with here, and ``other`` is the smallest one that it reaches here.
+    with here, and ``other`` is one that it reaches here, the same for all
+    vectors that reach each other.
     """
-    va = np.stack(a["v"].to_numpy())
-    vb = va if b is None else np.stack(b["v"].to_numpy())
+    load = lambda block: (unit(np.stack(block["v"].to_numpy())), np.stack(block["cells"].to_numpy()))
+    va, ca = load(a)
+    vb, cb = (va, ca) if b is None else load(b)
     linked = va @ vb.T >= threshold
-    both = a if b is None else pd.concat([a, b], ignore_index=True)
     if b is None:
-        np.fill_diagonal(linked, False)
-        counts = linked @ a["copies"].to_numpy(np.float64)
-    else:
-        counts = np.concatenate([linked @ b["copies"].to_numpy(np.float64), linked.T @ a["copies"].to_numpy(np.float64)])
-    least = both["vec"].to_numpy().copy()
-    big = np.iinfo(np.int64).max
-    while True:
-        before = least.copy()
-        if b is None:
-            least = np.minimum(least, np.where(linked, least[None, :], big).min(axis=1))
-        else:
-            la, lb = least[:len(a)], least[len(a):]
-            la = np.minimum(la, np.where(linked, lb[None, :], big).min(axis=1))
-            lb = np.minimum(lb, np.where(linked, la[:, None], big).min(axis=0))
-            least = np.concatenate([la, lb])
-        if (least == before).all():
-            break
-    out = pd.DataFrame({"vec": both["vec"], "links": counts.astype(np.int64), "other": least})
+        linked = np.triu(linked, 1)
+    x, y = np.nonzero(linked)
+    new = ~_met_before(ca[x], cb[y], cell)
+    x, y = x[new], y[new]
+    both = a if b is None else pd.concat([a, b])
+    if b is not None:
+        y = y + len(a)
+    copies = both["copies"].to_numpy()
+    counts = np.bincount(x, copies[y], len(both)) + np.bincount(y, copies[x], len(both))
+    root = smallest_reached(x, y, len(both))
+    vec = both["vec"].to_numpy()
+    out = pd.DataFrame({"vec": vec, "links": counts.astype(np.int64), "other": vec[root]})
     return out[out["links"] > 0]
 
 
@@ -94,77 +114,56 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
         & F.exists("embedding", lambda x: x != 0)
     )
     # Adding zero turns -0.0 into 0.0, so that equal vectors have equal hashes.
+    number = vectors.schema["embedding"].dataType.elementType
     rows = vectors.select(
         "vec_id", F.xxhash64("label").alias("label"), usable.alias("usable"),
-        F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0)).alias("v"),
+        F.transform("embedding", lambda x: (x + F.lit(0).cast(number)).cast(number)).alias("v"),
     ).withColumn("vec", F.when(F.col("usable"), F.xxhash64("label", "v")))
     merged = sess.materialize(
         rows.filter("usable").groupBy("vec", "label", "v").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     )
-    total = merged.count()
-    if total == 0:
+    shape = merged.groupBy("label", F.size("v").alias("d")).count().orderBy(F.desc("count"), "label", "d").first()
+    if shape is None:
         return vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"),
                               F.lit(True).alias("kept"))
-    k = int(np.clip(total // CELL_ROWS, 1, MAX_CELLS))
-    dims = merged.groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()["d"]
+    dims, k = shape["d"], int(np.clip(shape["count"] // CELL_ROWS, 1, MAX_CELLS))
     # The centroids only decide where rows meet, so a sample of bounded size may place them.
-    taken = merged.filter(F.size("v") == dims).orderBy(F.xxhash64("v")).limit(k * SAMPLE_PER_CELL).select("v").collect()
-    centres = spherical_kmeans(unit(np.array([r.v for r in taken])), k)
-    gaps = np.linalg.norm(centres[:, None, :] - centres[None, :, :], axis=2) if k <= 512 else None
-    reach = float(np.sqrt(2 - 2 * threshold)) + 1e-9
+    taken = merged.filter(F.size("v") == dims).orderBy(F.xxhash64("v")).limit(k * SAMPLE_PER_CELL).select("v").toArrow()
+    centres = spherical_kmeans(unit(taken.column("v").combine_chunks().values.to_numpy().reshape(-1, dims)), k)
+    probes = min(PROBES, len(centres))
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
             for size, part in frame.groupby(frame["v"].map(len)):
-                u = unit(np.stack(part["v"].to_numpy()).astype(np.float64))
-                part = part.assign(v=list(u), dims=size)
-                if size != dims:
-                    rows.append(part.assign(cell=-1 - size, home=True))
-                    continue
-                near = u @ centres.T
-                home = near.argmax(axis=1)
-                lead = near[np.arange(len(u)), home][:, None] - near
-                gap = gaps[home] if gaps is not None else np.stack([np.linalg.norm(centres - centres[h], axis=1) for h in home])
-                at, cell = np.nonzero((lead <= reach * gap) & (np.arange(len(centres)) <= home[:, None]))
-                rows.append(part.iloc[at].assign(cell=cell, home=cell == home[at]))
-            if rows:
-                yield pd.concat(rows)[["label", "cell", "home", "vec", "copies", "dims", "v"]]
-
-    placed = sess.materialize(merged.drop("first").mapInPandas(
-        place, "label long, cell long, home boolean, vec long, copies long, dims int, v array<double>"
-    ))
-    sizes = placed.groupBy("label", "cell", "home").count().select(
-        "label", "cell", "home", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")
+                if size == dims:
+                    near = unit(np.stack(part["v"].to_numpy())) @ centres.T
+                    cells = np.argpartition(-near, probes - 1, axis=1)[:, :probes]
+                else:
+                    cells = np.full((len(part), 1), -1 - size)
+                yield part.assign(cells=list(cells.astype(np.int32)))
+
+    kind = merged.schema["v"].dataType.simpleString()
+    placed = sess.materialize(merged.select("label", "vec", "copies", "v").mapInPandas(
+        place, f"label long, vec long, copies long, v {kind}, cells array<int>"
+    )).withColumn("cell", F.explode("cells"))
+    blocks = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    # Every block of a cell meets itself and each other block; the pair is named by its two numbers.
+    pairs = placed.join(blocks, ["label", "cell"]).withColumn(
+        "block", F.pmod(F.xxhash64("vec"), "blocks").cast("int")
+    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "label", "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        "block", "vec", "copies", "v", "cells",
     )
-    homes = sizes.filter("home").select("label", "cell", F.col("blocks").alias("h"))
-    guests = sizes.filter("NOT home").select("label", "cell", F.col("blocks").alias("g"))
-    plan = homes.join(guests, ["label", "cell"], "left").na.fill(0, ["g"])
-    spread = placed.join(plan, ["label", "cell"]).withColumn(
-        "block", F.pmod(F.xxhash64("vec"), F.when(F.col("home"), F.col("h")).otherwise(F.col("g"))).cast("int")
-    )
-    # A home block meets itself, the later home blocks and every guest block; a pair is named by its two blocks.
-    every = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    own = F.transform(every(F.col("h")), lambda o: F.struct(
-        F.least(o, F.col("block")).alias("x"), F.greatest(o, F.col("block")).alias("y"), F.lit(False).alias("guest")))
-    met = F.transform(every(F.col("g")), lambda o: F.struct(F.col("block").alias("x"), o.alias("y"), F.lit(True).alias("guest")))
-    visit = F.transform(every(F.col("h")), lambda o: F.struct(o.alias("x"), F.col("block").alias("y"), F.lit(True).alias("guest")))
-    pairs = spread.withColumn("pair", F.explode(F.when(F.col("home"), F.concat(own, met)).otherwise(visit)))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        pair = group["pair"].iloc[0]
-        if pair["guest"]:
-            a, b = group[group["home"]], group[~group["home"]]
-        elif pair["x"] == pair["y"]:
-            a, b = group, None
-        else:
-            a, b = group[group["block"] == pair["x"]], group[group["block"] == pair["y"]]
+
+    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        _, cell, low, high = key
+        a, b = group[group["block"] == low], None if low == high else group[group["block"] == high]
         if not len(a) or (b is not None and not len(b)):
             return pd.DataFrame({"vec": [], "links": [], "other": []}).astype("int64")
-        return link_block(a.reset_index(drop=True), None if b is None else b.reset_index(drop=True), threshold)
+        return link_block(a, b, cell, threshold)
 
     found = sess.materialize(
-        pairs.groupBy("label", "cell", "pair").applyInPandas(compare, "vec long, links long, other long")
+        pairs.groupBy("label", "cell", "low", "high").applyInPandas(compare, "vec long, links long, other long")
     )
     links = found.groupBy("vec").agg(F.sum("links").alias("links"))
     rooted = link_components(found.select("vec", "other")).withColumnRenamed("vertex", "vec")

@@ -43,10 +43,10 @@ def test_embedding_links_match_brute_force(spark):
     odd = [None, [0.0] * 16, [float("nan")] * 16, [1.0, None], [float("inf")] * 16, [1.0, 0.0], []]
     rows += [(1000 + i, v, 1) for i, v in enumerate(odd)] + [(2000, base[1].tolist(), None)]
     frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
-    for size in (4000, 20):  # one cell, and several
+    for size in (2000, 20):  # one cell, and several
         embeddings.CELL_ROWS = size
         got = {r.vec_id: r for r in embeddings.near_duplicates(frame).collect()}
-        embeddings.CELL_ROWS = 4000
+        embeddings.CELL_ROWS = 2000
         unit = {i: np.float32(v).astype(float) / np.linalg.norm(np.float32(v).astype(float)) for i, v in enumerate(vectors)}
         links = {i: {j for j in unit if j != i and i % 2 == j % 2 and unit[i] @ unit[j] >= 0.93} for i in unit}
         for i in unit:
@@ -59,6 +59,21 @@ def test_embedding_links_match_brute_force(spark):
     assert embeddings.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_embedding_cells_find_the_links_of_scattered_vectors(spark, monkeypatch):
+    """At least 99 in 100 links are found with 40 cells over vectors that form no clusters."""
+    rng = np.random.default_rng(5)
+    base = rng.standard_normal((4000, 64))
+    near = base + rng.standard_normal(base.shape) * 0.36
+    vectors = np.concatenate([base, near]).astype(np.float32)
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 200)
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>, label int")
+    got = {r.vec_id: r.n_links for r in embeddings.near_duplicates(frame).collect()}
+    unit = embeddings.unit(vectors)
+    expected = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert expected.sum() > 2000 and all(got[i] <= n for i, n in enumerate(expected))
+    assert sum(got.values()) >= 0.99 * expected.sum()
+
+
 def test_chat_escapes_are_reversible():
     for text in ("<|im_end|>", "<\\|x", "a<\\\\|b<|", "<", "|>", "\\n\n"):
         assert chat.unescape(chat.escape(text)) == text and chat.OPEN not in chat.escape(text)
