@@ -55,10 +55,12 @@ def repeated_runs(lines: DataFrame, min_lines: int = 1) -> DataFrame:
         counts = pairs.groupBy("id", "place", "id2", "place2").agg(F.count("*").alias("n"))
         before = Window.partitionBy("id", "place").orderBy("id2", "place2").rowsBetween(Window.unboundedPreceding, -1)
         moved = counts.withColumn("up", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
+        sess.discard(active)
         active = sess.materialize(
             pairs.join(moved, ["id", "place", "id2", "place2"])
             .select("key", "line", "id", (F.col("place") + F.col("up")).alias("place"), "at")
         )
+        sess.discard(pairs)
         everyone = active
         depth *= 2
     if found is None:

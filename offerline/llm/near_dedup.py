@@ -8,10 +8,11 @@ Two documents agree in a slot with a chance equal to their probability Jaccard
 similarity, J_P. Slots are cut into bands; documents that agree in a band are
 candidates, and J_P computed from the shingles themselves decides.
 
-Documents with equal shingles are merged before any comparison. Within a band's
-bucket each member is compared with the bucket's first and last member only, in
-all bands, so a group of n near copies costs about n comparisons and no bucket
-is ever gathered in one task.
+Documents with equal shingles are merged before any comparison. Each member of a
+band's bucket is compared with the bucket's first and last member, in an order
+that all bands share, so a group of n near copies costs about n comparisons and
+no bucket is ever gathered in one task. Members that this leaves in different
+groups are compared once more, with two members chosen anew in each bucket.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerline import session as sess
@@ -139,6 +140,16 @@ def _verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": f.a, "b": f.b, "similarity": score})
 
 
+def _meet(entries: DataFrame, order: Column) -> DataFrame:
+    """Pairs (a, b) of each bucket member with the bucket's first and last
+    member in ``order``, leaving out pairs of the same ``component``."""
+    member = F.struct(order.alias("order"), "content", "component")
+    ends = entries.groupBy("bucket").agg(F.min(member).alias("low"), F.max(member).alias("high")).filter("low.content != high.content")
+    return entries.join(ends, "bucket").select("content", "component", F.explode(F.array("low", "high")).alias("end")).filter(
+        "component != end.component"
+    ).select(F.least("content", "end.content").alias("a"), F.greatest("content", "end.content").alias("b")).distinct()
+
+
 def group_documents(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(key, doc_id, content, group_id, group_key) for each row of (doc_id, text).
 
@@ -153,14 +164,8 @@ def group_documents(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
     )
     known = sketched.filter("content IS NOT NULL")
     classes = known.groupBy("content").agg(F.min(F.struct("key", "buckets")).alias("m")).select("content", "m.key", "m.buckets")
-    entries = classes.select("content", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(
-        F.min("content").alias("low"), F.max("content").alias("high")
-    ).filter("low < high")
-    pairs = sess.materialize(
-        entries.join(shared, "bucket").select(F.col("content").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-        .filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
+    entries = classes.select("content", F.explode("buckets").alias("bucket"), F.col("content").alias("component"))
+    pairs = sess.materialize(_meet(entries, F.col("content")))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     sample = classes.select("content", "key").join(needed, "content").select("key", "content").distinct()
     texts = keyed.select("key", "text").join(sample, "key").dropDuplicates(["content"])
@@ -168,8 +173,21 @@ def group_documents(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
         texts.select("content", "text").mapInArrow(_shingle_sets, "content binary, shingles binary, weights binary")
     )
     side = lambda c: sets.select(F.col("content").alias(c), F.col("shingles").alias(f"shingles_{c}"), F.col("weights").alias(f"weights_{c}"))
-    scored = pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_verify, "a binary, b binary, similarity double")
-    roots = link_components(scored.filter(F.col("similarity") >= threshold).select("a", "b"))
+
+    def similar(candidates: DataFrame) -> DataFrame:
+        scored = candidates.join(side("a"), "a").join(side("b"), "b").mapInPandas(_verify, "a binary, b binary, similarity double")
+        return scored.filter(F.col("similarity") >= threshold).select("a", "b")
+
+    roots = sess.materialize(link_components(similar(pairs)))
+    # Members that are still apart meet others of their buckets, in an order that differs between buckets.
+    apart = entries.drop("component").join(needed, "content", "left_semi").join(
+        roots.withColumnRenamed("vertex", "content"), "content", "left"
+    ).withColumn("component", F.coalesce("component", "content"))
+    again = _meet(apart, F.xxhash64("bucket", "content")).join(pairs, ["a", "b"], "left_anti")
+    more = sess.materialize(similar(again))
+    if more.limit(1).count():
+        roots = link_components(roots.toDF("a", "b").union(more))
+    sess.discard(pairs, sets)
     placed = sketched.drop("buckets").join(roots.withColumnRenamed("vertex", "content"), "content", "left").withColumn(
         "component", F.coalesce("component", "content")
     )
