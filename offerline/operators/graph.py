@@ -36,7 +36,8 @@ def link_components(links: DataFrame) -> DataFrame:
             F.col("a").alias("v"), F.when(F.xxhash64("a") < F.col("m.h"), F.col("a")).otherwise(F.col("m.b")).alias("p")
         ))
         above = hook.select(F.col("v").alias("p"), F.col("p").alias("pp"))
-        hook = sess.materialize(hook.join(above, "p", "left").select("v", F.coalesce("pp", "p").alias("p")))
+        near, hook = hook, sess.materialize(hook.join(above, "p", "left").select("v", F.coalesce("pp", "p").alias("p")))
+        before = near, hook, labels, links
         labels = sess.materialize(
             labels.join(hook, labels["root"] == hook["v"], "left").select("vertex", F.coalesce("p", "root").alias("root"))
         )
@@ -46,6 +47,7 @@ def link_components(links: DataFrame) -> DataFrame:
             links.join(a, "a").join(b, "b").select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b"))
             .filter("a < b").distinct()
         )
+        sess.discard(*before)
     least = labels.groupBy("root").agg(F.min("vertex").alias("component"))
     return labels.join(least, "root").select("vertex", "component")
 

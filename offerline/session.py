@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for all date text, and adaptive
 # execution so that joins on skewed keys are split and small sides are
@@ -19,6 +20,10 @@ SESSION_SETTINGS = {
 }
 
 
+# The folder behind each DataFrame that ``materialize`` returned and that is still in use.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs depend on to an existing session."""
     for key, value in SESSION_SETTINGS.items():
@@ -54,7 +59,7 @@ def new_run_dir(root: str, kind: str) -> str:
     return f"{root.rstrip('/')}/{kind}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and return it read back.
 
     Used where one expensive intermediate (parsed observations, a loop's
@@ -65,4 +70,20 @@ def materialize(df):
     spark = df.sparkSession
     folder = new_run_dir(checkpoint_root(spark), "materialized")
     df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    written = spark.read.parquet(folder)
+    _written[written] = folder
+    return written
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the files that ``materialize`` wrote for these DataFrames.
+
+    For intermediates that no later step reads, neither directly nor through
+    a DataFrame made from them. Any other DataFrame is left alone.
+    """
+    for frame in frames:
+        folder = _written.pop(frame, None)
+        if folder:
+            spark = frame.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
