@@ -1,13 +1,13 @@
 """Delete repeated runs of lines with a suffix array over line ids.
 
 The corpus is read as one sequence of line ids. Suffixes are ordered by prefix
-doubling: once they are ordered by their first n lines, the order of the suffix
-n lines further on extends that to 2n. A suffix is known by its line id and its
-place among suffixes with that line, so no global numbering is needed, and each
-round only touches groups that still hold several suffixes. Such a group at
-depth n is an interval of the suffix array whose common prefix has n lines or
-more: a repeated run. In every group all but the earliest copy are deleted.
-Lines that occur once end every run, so they never enter the rounds.
+doubling: a suffix's name stands for its first n lines, and its name joined with
+that of the suffix n lines further on stands for its first 2n. Names are hashes,
+so the array is in hash order, which puts equal prefixes side by side as well as
+any other order and needs no global numbering. Suffixes of one name are an
+interval of the array whose common prefix has n lines or more: a repeated run.
+In every interval all but the earliest copy are deleted, and only suffixes in
+intervals of several documents or places go on to the next round.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from offerline.llm.columns import unused
 
 
 def line_table(documents: DataFrame) -> DataFrame:
-    """(doc_id, key, line, id) for every line with visible characters."""
+    """(doc_id, key, line, name) for every line with visible characters."""
     lines = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "said"))
-    return lines.filter(F.col("said").rlike(r"\S")).select("doc_id", "key", "line", F.xxhash64("said").alias("id"))
+    return lines.filter(F.col("said").rlike(r"\S")).select("doc_id", "key", "line", F.xxhash64("said").alias("name"))
 
 
 def repeated_runs(lines: DataFrame, min_lines: int = 1) -> DataFrame:
@@ -35,36 +35,28 @@ def repeated_runs(lines: DataFrame, min_lines: int = 1) -> DataFrame:
     occurs earlier, in order of doc_id and line; it is at least ``min_lines``,
     which must be a power of two.
     """
-    often = lines.groupBy("id").count().filter("count > 1").select("id")
-    active = sess.materialize(lines.join(often, "id").select(
-        "key", "line", "id", F.lit(0).cast("bigint").alias("place"), F.struct("doc_id", "key", "line").alias("at")
-    ).dropDuplicates(["key", "line"]))
-    found, depth = None, 1
-    everyone = active
+    at = F.struct("doc_id", "key", "line")
+    suffixes, depth = sess.materialize(lines), 1
+    found = suffixes.select("key", "line", F.lit(0).alias("depth")).limit(0)
     while True:
-        groups = active.groupBy("id", "place").agg(F.count("*").alias("n"), F.min("at").alias("first")).filter("n > 1")
-        held = sess.materialize(active.join(groups, ["id", "place"]).select(*active.columns, "first"))
-        if not held.limit(1).count():
+        # Written before the join, so that a very common name can be split there.
+        intervals = sess.materialize(
+            suffixes.filter("name IS NOT NULL").groupBy("name").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+            .filter("first != last").select("name", "first")
+        )
+        if intervals.isEmpty():
             break
+        held = suffixes.join(intervals, "name")
+        if depth == 1:
+            held = held.dropDuplicates(["key", "line"])
+        ahead = F.first("name").over(Window.partitionBy("key").orderBy("line").rangeBetween(depth, depth))
+        suffixes = sess.materialize(held.select(
+            "doc_id", "key", "line", (at != F.col("first")).alias("later"),
+            F.when(ahead.isNotNull(), F.xxhash64("name", ahead)).alias("name"),
+        ))
         if depth >= min_lines:
-            later = held.filter("at != first").select("key", "line", F.lit(depth).alias("depth"))
-            found = later if found is None else found.unionByName(later)
-        # Order each group by the suffixes that start `depth` lines further on.
-        ahead = everyone.select("key", (F.col("line") - depth).alias("line"), F.col("id").alias("id2"), F.col("place").alias("place2"))
-        pairs = sess.materialize(held.drop("first").join(ahead, ["key", "line"]))
-        counts = pairs.groupBy("id", "place", "id2", "place2").agg(F.count("*").alias("n"))
-        before = Window.partitionBy("id", "place").orderBy("id2", "place2").rowsBetween(Window.unboundedPreceding, -1)
-        moved = counts.withColumn("up", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
-        sess.discard(active)
-        active = sess.materialize(
-            pairs.join(moved, ["id", "place", "id2", "place2"])
-            .select("key", "line", "id", (F.col("place") + F.col("up")).alias("place"), "at")
-        )
-        sess.discard(pairs)
-        everyone = active
+            found = found.unionByName(suffixes.filter("later").select("key", "line", F.lit(depth).alias("depth")))
         depth *= 2
-    if found is None:
-        return active.select("key", "line", F.lit(0).alias("depth")).limit(0)
     return found.groupBy("key", "line").agg(F.max("depth").alias("depth"))
 
 
