@@ -61,7 +61,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     costs one link per vertex rather than one per pair.
     """
     edges = sess.materialize(edges.select("vertex", "token").distinct())
-    first = edges.groupBy("token").agg(F.min("vertex").alias("first"))
+    # Written before the join, so that Spark can split a very common token there.
+    first = sess.materialize(edges.groupBy("token").agg(F.min("vertex").alias("first")))
     found = link_components(edges.join(first, "token").select("vertex", "first"))
     return vertices.select("vertex").join(found, "vertex", "left").select(
         "vertex", F.coalesce("component", "vertex").alias("component")

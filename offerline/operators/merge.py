@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerline import session as sess
 from offerline.functions import label_key
 from offerline.operators.ids import assign_ids, max_id
 from offerline.operators.observations import seq_struct
@@ -89,10 +90,12 @@ def upsert_deals(stored: DataFrame, rows: DataFrame, items: DataFrame) -> DataFr
         *[F.when(present, F.col("i.last")[c]).otherwise(F.col("s." + c)).alias(c) for c in DEAL_LAST_COLUMNS],
     )
     new_keys = incoming.join(stored.select("source_offer_id"), "source_offer_id", "left_anti")
+    # Written before the join, so that Spark can split a very common item there.
+    resolved = sess.materialize(item_ids(items))
     inserted = (
         assign_ids(new_keys, "first_seq", max_id(stored))
         .withColumn("source_item_id", F.col("first")["source_item_id"])
-        .join(item_ids(items), "source_item_id", "left")
+        .join(resolved, "source_item_id", "left")
         .select(
             "id", "source_offer_id", "id_items",
             F.col("first")["timestamp_inserted"].alias("timestamp_inserted"),

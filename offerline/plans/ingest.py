@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -299,51 +299,50 @@ def _pure(spark: SparkSession, tables_dir: str):
 
 
 def upsert_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored items after merging every accepted observation."""
+    """Write the stored items after merging every accepted observation."""
     tables, _, acc = _pure(spark, tables_dir)
-    return merge.upsert_items(tables.stored_items, ob.item_rows(acc)).select(*merge.ITEM_COLUMNS)
+    items = merge.upsert_items(tables.stored_items, ob.item_rows(acc))
+    return sess.write_result(items.select(*merge.ITEM_COLUMNS), "items")
 
 
 def upsert_deals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored deals after merging every accepted observation."""
+    """Write the stored deals after merging every accepted observation."""
     tables, _, acc = _pure(spark, tables_dir)
     items = sess.materialize(merge.upsert_items(tables.stored_items, ob.item_rows(acc)))
-    return merge.upsert_deals(tables.stored_deals, ob.deal_rows(acc), items)
+    return sess.write_result(merge.upsert_deals(tables.stored_deals, ob.deal_rows(acc), items), "deals")
 
 
 def upsert_brands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored brands after merging every branded observation."""
+    """Write the stored brands after merging every branded observation."""
     tables, _, acc = _pure(spark, tables_dir)
-    return merge.upsert_brands(tables.stored_brands, ob.brand_rows(acc)).select(*merge.BRAND_COLUMNS)
+    brands = merge.upsert_brands(tables.stored_brands, ob.brand_rows(acc))
+    return sess.write_result(brands.select(*merge.BRAND_COLUMNS), "brands")
 
 
 def ensure_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored categories plus one per unseen label key."""
+    """Write the stored categories plus one per unseen label key."""
     tables, _, acc = _pure(spark, tables_dir)
-    return merge.ensure_categories(tables.stored_categories, ob.category_rows(acc)).select(
-        *merge.CATEGORY_COLUMNS
-    )
+    categories = merge.ensure_categories(tables.stored_categories, ob.category_rows(acc))
+    return sess.write_result(categories.select(*merge.CATEGORY_COLUMNS), "categories")
 
 
 def upsert_item_brands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Item-brand links after the latest branded observation of each item."""
+    """Write the item-brand links after the latest branded observation of each item."""
     tables, _, acc = _pure(spark, tables_dir)
     items = sess.materialize(merge.upsert_items(tables.stored_items, ob.item_rows(acc)))
     brands = sess.materialize(merge.upsert_brands(tables.stored_brands, ob.brand_rows(acc)))
-    return merge.upsert_item_brands(
-        tables.stored_item_brands, ob.brand_rows(acc), items, brands
-    ).select(*merge.ITEM_BRAND_COLUMNS)
+    links = merge.upsert_item_brands(tables.stored_item_brands, ob.brand_rows(acc), items, brands)
+    return sess.write_result(links.select(*merge.ITEM_BRAND_COLUMNS), "item_brands")
 
 
 def link_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deal-category links after adding the observed pairs."""
+    """Write the deal-category links after adding the observed pairs."""
     tables, _, acc = _pure(spark, tables_dir)
     items = sess.materialize(merge.upsert_items(tables.stored_items, ob.item_rows(acc)))
     deals = sess.materialize(merge.upsert_deals(tables.stored_deals, ob.deal_rows(acc), items))
     categories = sess.materialize(merge.ensure_categories(tables.stored_categories, ob.category_rows(acc)))
-    return merge.link_categories(
-        tables.stored_deal_categories, ob.category_rows(acc), deals, categories
-    ).select(*merge.LINK_COLUMNS)
+    links = merge.link_categories(tables.stored_deal_categories, ob.category_rows(acc), deals, categories)
+    return sess.write_result(links.select(*merge.LINK_COLUMNS), "deal_categories")
 
 
 def ingest_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,6 +359,29 @@ def deal_change_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deal_change_log(tables.stored_deals, acc)
 
 
+def refresh_deal_status(deals: DataFrame, at: datetime) -> DataFrame:
+    """The deals with ``status`` as of ``at``, and ``old_status`` beside it.
+
+    Only live and upcoming deals are judged; a null date fails its test."""
+    moment = F.timestamp_seconds(F.lit(at.timestamp()))
+    judged = (
+        F.when(F.col("timestamp_expires") <= moment, "expired")
+        .when(F.col("timestamp_inserted") > moment, "upcoming").otherwise("live")
+    )
+    return deals.withColumn("old_status", F.col("status")).withColumn(
+        "status", F.when(F.col("status").isin("live", "upcoming"), judged).otherwise(F.col("status"))
+    )
+
+
+def refresh_deal_status_job(
+    spark: SparkSession, tables_dir: str, at: datetime = datetime(2026, 8, 15, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Write the deals table with statuses as of ``at``; loads never mark deals upcoming or expired."""
+    refreshed = refresh_deal_status(Tables(spark, tables_dir).stored_deals, at)
+    sess.write_result(refreshed.drop("old_status"), "refreshed_deals")
+    return refreshed.select("id", "old_status", "status")
+
+
 def reset_tables(stored: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
     """Empty items and deals, keep the other tables; returns the new tables
     and a (target, rows_before, rows_after) summary."""

@@ -127,18 +127,26 @@ def held_out_auc(scores: DataFrame) -> dict[str, float]:
 
 
 def sold_out_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sold-out probability of every held-out offer."""
-    t = Tables(spark, tables_dir)
-    acc = ob.accepted(sess.materialize(ob.build(t.feed_pages, t.offer_responses)))
-    return sold_out_scores(acc, t.feed_pages).select("offer_id", "p_sold_out")
+    """Sold-out probability of every held-out offer. The held-out ROC AUC of
+    the model and of the baseline is written beside it."""
+    scores = _scores(spark, tables_dir)
+    sess.write_result(auc_rows(scores), "sold_out_metrics")
+    return scores.select("offer_id", "p_sold_out")
 
 
 def sold_out_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out ROC AUC of the model and of the baseline, as rows."""
-    t = Tables(spark, tables_dir)
-    acc = ob.accepted(sess.materialize(ob.build(t.feed_pages, t.offer_responses)))
-    scores = sess.materialize(sold_out_scores(acc, t.feed_pages))
+    return auc_rows(_scores(spark, tables_dir))
+
+
+def auc_rows(scores: DataFrame) -> DataFrame:
     metrics = held_out_auc(scores)
-    return spark.createDataFrame(
+    return scores.sparkSession.createDataFrame(
         [("model_auc", metrics["p_sold_out"]), ("baseline_auc", metrics["baseline"])], "metric string, value double"
     )
+
+
+def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    acc = ob.accepted(sess.materialize(ob.build(t.feed_pages, t.offer_responses)))
+    return sess.materialize(sold_out_scores(acc, t.feed_pages))

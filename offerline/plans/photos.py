@@ -28,8 +28,11 @@ def needed_photos(acc: DataFrame) -> DataFrame:
 
 
 def photo_fetch(acc: DataFrame, photo_landings: DataFrame) -> DataFrame:
-    """Every needed photo with the latest good bytes of its url (or NULL)."""
-    content = photos.latest_good_content(photo_landings)
+    """Every needed photo with the latest good bytes of its url (or NULL).
+
+    The bytes are written once per url before the join, so that Spark can
+    split a placeholder url that very many items share."""
+    content = sess.materialize(photos.latest_good_content(photo_landings))
     return needed_photos(acc).join(content, "url", "left").select(
         "source_item_id", "photo_index", "url", "path",
         F.col("content").isNotNull().alias("ok"), "content",
@@ -136,9 +139,16 @@ def photo_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def photo_fetch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Needed photos of loaded items with their landed bytes."""
+    """Write the needed photos of loaded items as files, next to a list of the
+    urls without a good download, and return the photos with their bytes."""
     t = Tables(spark, tables_dir)
-    return photo_fetch(ob.accepted(ob.build(t.feed_pages, t.offer_responses)), t.photo_files)
+    fetched = sess.write_result(
+        photo_fetch(ob.accepted(ob.build(t.feed_pages, t.offer_responses)), t.photo_files), "photos"
+    )
+    folder = sess.new_run_dir(sess.checkpoint_root(spark), "photo_files")
+    write_photo_files(fetched, folder).write.parquet(f"{folder}/written")
+    missing_photos(fetched).write.parquet(f"{folder}/missing")
+    return fetched
 
 
 def photo_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,6 +75,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return written
 
 
+def write_result(df: DataFrame, name: str) -> DataFrame:
+    """Write a job's result table to a new folder ``<name>/<run>`` below the
+    shared checkpoint folder, and return it read back. The folder is the
+    job's output, so it stays."""
+    spark = df.sparkSession
+    folder = new_run_dir(checkpoint_root(spark), name)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def discard(*frames: DataFrame) -> None:
     """Delete the files that ``materialize`` wrote for these DataFrames.
 
