@@ -140,6 +140,7 @@ def sold_out_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def auc_rows(scores: DataFrame) -> DataFrame:
+    """The metrics of ``held_out_auc`` as rows (metric, value)."""
     metrics = held_out_auc(scores)
     return scores.sparkSession.createDataFrame(
         [("model_auc", metrics["p_sold_out"]), ("baseline_auc", metrics["baseline"])], "metric string, value double"
