@@ -9,10 +9,11 @@ similarity, J_P. Slots are cut into bands; documents that agree in a band are
 candidates, and J_P computed from the shingles themselves decides.
 
 Documents with equal shingles are merged before any comparison. Each member of a
-band's bucket is compared with the bucket's first and last member, in an order
-that all bands share, so a group of n near copies costs about n comparisons and
-no bucket is ever gathered in one task. Members that this leaves in different
-groups are compared once more, with two members chosen anew in each bucket.
+band's bucket is first compared with the bucket's first and last member, in an
+order that all bands share, which joins most groups of near copies at the cost of
+about one comparison a member. Where the other members of a bucket are then still
+in different groups, all of them are compared: the bucket is cut into blocks, and
+a task compares two blocks and returns only a spanning forest of the links.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerline import session as sess
@@ -36,6 +37,8 @@ ROWS = 6
 SLOTS = BANDS * ROWS
 _HASH_BITS = np.uint64(44)
 _DRAWS = 1 << 15
+BLOCK_SHINGLES = 400_000
+_COLUMNS = 4096
 
 
 def weighted(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,8 +114,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             at = np.searchsorted(doc, np.arange(len(bounds)))
             part = lambda x: pa.array([x[i:j].tobytes() for i, j in zip(at[:-1], at[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[block.first:block.last], part(shingle), part(weight.astype(np.uint32))],
-                names=["content", "shingles", "weights"],
+                [batch.column(0)[block.first:block.last], part(shingle), part(weight.astype(np.uint32)), pa.array(np.diff(at))],
+                names=["content", "shingles", "weights", "size"],
             )
 
 
@@ -140,14 +143,76 @@ def _verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": f.a, "b": f.b, "similarity": score})
 
 
-def _meet(entries: DataFrame, order: Column) -> DataFrame:
-    """Pairs (a, b) of each bucket member with the bucket's first and last
-    member in ``order``, leaving out pairs of the same ``component``."""
-    member = F.struct(order.alias("order"), "content", "component")
-    ends = entries.groupBy("bucket").agg(F.min(member).alias("low"), F.max(member).alias("high")).filter("low.content != high.content")
-    return entries.join(ends, "bucket").select("content", "component", F.explode(F.array("low", "high")).alias("end")).filter(
-        "component != end.component"
-    ).select(F.least("content", "end.content").alias("a"), F.greatest("content", "end.content").alias("b")).distinct()
+def most_alike(sets: list[np.ndarray], weights: list[np.ndarray], n: int) -> np.ndarray:
+    """An upper bound of J_P between each of the first ``n`` documents and each other one.
+
+    With p and q the weights as shares of their documents' sums, and S the sum of
+    min(p, q), J_P is at most the sum of max(p, q) over shared shingles, divided
+    by 2 - S. The bound falls as S grows, and S is at least the number of shared
+    shingles divided by the larger sum of weights.
+    """
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    total = np.array([w.sum() for w in weights], float)
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    often = held > 1
+    column, owner, share = (np.cumsum(often) - 1)[column[often[column]]], owner[often[column]], \
+        (np.concatenate(weights) / total[owner])[often[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner, share = column[order], owner[order], share[order]
+    shared = np.zeros((n, len(sets) - n))
+    sums = np.zeros_like(shared)
+    for first in range(0, int(often.sum()), _COLUMNS):
+        i, j = np.searchsorted(column, [first, first + _COLUMNS])
+        has = np.zeros((len(sets), _COLUMNS), np.float32)
+        part = np.zeros_like(has)
+        has[owner[i:j], column[i:j] - first] = 1
+        part[owner[i:j], column[i:j] - first] = share[i:j]
+        shared += has[:n] @ has[n:].T
+        sums += part[:n] @ has[n:].T + has[:n] @ part[n:].T
+    least = shared / np.maximum(total[:n, None], total[n:])
+    return (sums - least) / (2 - least)
+
+
+def link_blocks(a: pd.DataFrame, b: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links (a, b) that join all components with similar members in the two blocks."""
+    both = pd.concat([a, b])
+    _, group = np.unique(both["component"].to_numpy(), return_inverse=True)
+    out = []
+    if group.any():
+        sets = [np.frombuffer(x, np.uint64) for x in both["shingles"]]
+        weights = [np.frombuffer(x, np.uint32) for x in both["weights"]]
+        content = both["content"].to_numpy()
+        # The bound is summed in single precision.
+        near = most_alike(sets, weights, len(a)) >= threshold - 1e-3
+        for i in range(len(a)):
+            for j in np.flatnonzero(near[i] & (group[len(a):] != group[i])) + len(a):
+                if group[i] != group[j] and probability_jaccard(sets[i], weights[i], sets[j], weights[j]) >= threshold:
+                    out.append((content[i], content[j]))
+                    # Equal documents of both blocks keep equal groups, since whole groups are renamed.
+                    group[group == group[j]] = group[i]
+    return pd.DataFrame(out, columns=["a", "b"])
+
+
+def _links_within(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between ``members`` (bucket, content, component) of equal buckets and different components."""
+    members = members.join(sets.select("content", "size"), "content")
+    # Written before the join, so that Spark can split a very large bucket there.
+    mixed = sess.materialize(members.groupBy("bucket").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+    ).filter("least != most").select("bucket", "blocks"))
+    # Every block of a bucket meets itself and each other block; the pair is named by its two numbers.
+    pairs = members.drop("size").join(mixed, "bucket").withColumn(
+        "block", F.pmod(F.xxhash64("content"), "blocks").cast("int")
+    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "content", "component",
+    ).join(sets.drop("size"), "content")
+
+    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        _, low, high = key
+        return link_blocks(group[group["block"] == low], group[group["block"] == high], threshold)
+
+    return pairs.groupBy("bucket", "low", "high").applyInPandas(compare, "a binary, b binary")
 
 
 def group_documents(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -164,30 +229,31 @@ def group_documents(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
     )
     known = sketched.filter("content IS NOT NULL")
     classes = known.groupBy("content").agg(F.min(F.struct("key", "buckets")).alias("m")).select("content", "m.key", "m.buckets")
-    entries = classes.select("content", F.explode("buckets").alias("bucket"), F.col("content").alias("component"))
-    pairs = sess.materialize(_meet(entries, F.col("content")))
+    entries = classes.select("content", F.explode("buckets").alias("bucket"))
+    ends = entries.groupBy("bucket").agg(F.min("content").alias("low"), F.max("content").alias("high")).filter("low != high")
+    met = sess.materialize(entries.join(ends, "bucket"))
+    pairs = sess.materialize(
+        met.select("content", F.explode(F.array("low", "high")).alias("end")).filter("content != end")
+        .select(F.least("content", "end").alias("a"), F.greatest("content", "end").alias("b")).distinct()
+    )
     needed = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     sample = classes.select("content", "key").join(needed, "content").select("key", "content").distinct()
     texts = keyed.select("key", "text").join(sample, "key").dropDuplicates(["content"])
     sets = sess.materialize(
-        texts.select("content", "text").mapInArrow(_shingle_sets, "content binary, shingles binary, weights binary")
+        texts.select("content", "text").mapInArrow(_shingle_sets, "content binary, shingles binary, weights binary, size bigint")
     )
     side = lambda c: sets.select(F.col("content").alias(c), F.col("shingles").alias(f"shingles_{c}"), F.col("weights").alias(f"weights_{c}"))
 
-    def similar(candidates: DataFrame) -> DataFrame:
-        scored = candidates.join(side("a"), "a").join(side("b"), "b").mapInPandas(_verify, "a binary, b binary, similarity double")
-        return scored.filter(F.col("similarity") >= threshold).select("a", "b")
-
-    roots = sess.materialize(link_components(similar(pairs)))
-    # Members that are still apart meet others of their buckets, in an order that differs between buckets.
-    apart = entries.drop("component").join(needed, "content", "left_semi").join(
+    scored = pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_verify, "a binary, b binary, similarity double")
+    roots = sess.materialize(link_components(scored.filter(F.col("similarity") >= threshold).select("a", "b")))
+    # The first and last member of a bucket have met all others by now.
+    inner = met.filter("content != low AND content != high").select("bucket", "content").join(
         roots.withColumnRenamed("vertex", "content"), "content", "left"
     ).withColumn("component", F.coalesce("component", "content"))
-    again = _meet(apart, F.xxhash64("bucket", "content")).join(pairs, ["a", "b"], "left_anti")
-    more = sess.materialize(similar(again))
+    more = sess.materialize(_links_within(inner, sets, threshold))
     if more.limit(1).count():
-        roots = link_components(roots.toDF("a", "b").union(more))
-    sess.discard(pairs, sets)
+        roots = sess.materialize(link_components(roots.toDF("a", "b").union(more)))
+    sess.discard(met, pairs, sets)
     placed = sketched.drop("buckets").join(roots.withColumnRenamed("vertex", "content"), "content", "left").withColumn(
         "component", F.coalesce("component", "content")
     )

@@ -97,6 +97,32 @@ def test_near_duplicates_group_and_one_stays(spark, docs, rows):
     assert all(ids[i] for i in range(63, 70))
 
 
+def test_copies_alike_only_through_their_original_form_one_group(spark, monkeypatch):
+    rng = random.Random(8)
+    original = sentence(rng, 300).split()
+    texts = [" ".join(original)]
+    for copy in range(400):
+        words = list(original)
+        for n, at in enumerate(range(rng.randrange(20), 300, 60)):
+            words[at + rng.randrange(40) if at < 240 else at] = f"changed{copy}x{n}"
+        texts.append(" ".join(words))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for size in (near_dedup.BLOCK_SHINGLES, 10_000):  # buckets of one block, and of several
+        monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", size)
+        groups = Counter(r.group_id for r in near_dedup.group_documents(frame).collect())
+        assert groups[0] >= 398
+
+
+def test_likeness_bound_is_never_too_low():
+    rng = np.random.default_rng(6)
+    sets = [np.sort(rng.choice(60, rng.integers(20, 60), replace=False)).astype(np.uint64) for _ in range(40)]
+    weights = [rng.integers(1, 4, len(s)).astype(np.uint32) for s in sets]
+    bound = near_dedup.most_alike(sets, weights, 15)
+    for i in range(15):
+        for j in range(15, 40):
+            assert bound[i, j - 15] >= near_dedup.probability_jaccard(sets[i], weights[i], sets[j], weights[j]) - 1e-5
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(1)
     shingles = np.arange(1, 601, dtype=np.uint64) * np.uint64(7919)
