@@ -2,13 +2,13 @@
 
 URLs that a rule decides are the training data. For accepted and for rejected
 URLs, character n-grams are counted over the whole table, and each becomes a
-variable-order Markov model: a context is kept only if it makes up at least one
-part in ``1 / MIN_SHARE`` of the training characters, and probabilities are
-smoothed with those of the next shorter context. A URL's score is the mean log
+variable-order Markov model: every n-gram seen at least ``MIN_COUNT`` times is
+kept, so the model grows with the table, and probabilities are smoothed with those of the next shorter context. A URL's score is the mean log
 ratio of the two models per character, and the bar between accept and reject is
 calibrated on the scores of the rule-decided URLs. Everything runs as DataFrame
-expressions; the kept n-grams are at most ``MAX_ORDER / MIN_SHARE`` rows, so
-the model can be sent to every task.
+expressions. The n-grams that make up at least ``COMMON_SHARE`` of the training
+characters are at most ``MAX_ORDER / COMMON_SHARE`` rows and are sent to every
+task; a URL's other n-grams meet the rest of the model in a shuffle.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from offerline import session as sess
 
 MAX_ORDER = 5
-MIN_SHARE = 1 / 20_000
+MIN_COUNT = 2
+COMMON_SHARE = 1 / 20_000
 SMOOTHING = 4.0
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 START, END = "\u0002", "\u0003"
@@ -85,7 +86,7 @@ def grams(url: Column) -> Column:
 
 
 def train(labelled: DataFrame) -> DataFrame:
-    """(gram, gain) from rows of (url, allow).
+    """(gram, gain, common) from rows of (url, allow).
 
     ``gain`` is what a gram adds to the log ratio that its own suffix gives for
     its last character, so summing the gains of all of a URL's grams gives each
@@ -98,10 +99,12 @@ def train(labelled: DataFrame) -> DataFrame:
     )
     total = counted.filter(F.length("gram") == 1).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"), F.count("*").alias("n")).first()
     yes, no, size = total["yes"] or 0.0, total["no"] or 0.0, total["n"] or 1
-    kept = sess.materialize(counted.filter(F.col("yes") + F.col("no") >= MIN_SHARE * (yes + no)))
+    kept = sess.materialize(counted.filter(F.col("yes") + F.col("no") >= MIN_COUNT).withColumn(
+        "common", F.col("yes") + F.col("no") >= COMMON_SHARE * (yes + no)
+    ))
     smooth = lambda n, base, of: (n + SMOOTHING * base) / (of + SMOOTHING)
     level = kept.filter(F.length("gram") == 1).select(
-        "gram", smooth(F.col("yes"), F.lit(1 / size), F.lit(yes)).alias("p"), smooth(F.col("no"), F.lit(1 / size), F.lit(no)).alias("q")
+        "gram", "common", smooth(F.col("yes"), F.lit(1 / size), F.lit(yes)).alias("p"), smooth(F.col("no"), F.lit(1 / size), F.lit(no)).alias("q")
     ).withColumn("gain", F.log(F.col("p") / F.col("q")))
     model = level
     context = kept.select(F.col("gram").alias("context"), F.col("yes").alias("yes_of"), F.col("no").alias("no_of"))
@@ -111,19 +114,26 @@ def train(labelled: DataFrame) -> DataFrame:
             kept.filter(F.length("gram") == n)
             .withColumn("context", F.substring("gram", 1, n - 1)).withColumn("suffix", F.substring("gram", 2, n - 1))
             .join(context, "context").join(shorter, "suffix")
-            .select("gram", "p0", "q0", smooth(F.col("yes"), F.col("p0"), F.col("yes_of")).alias("p"),
+            .select("gram", "common", "p0", "q0", smooth(F.col("yes"), F.col("p0"), F.col("yes_of")).alias("p"),
                     smooth(F.col("no"), F.col("q0"), F.col("no_of")).alias("q"))
             .withColumn("gain", F.log(F.col("p") / F.col("q")) - F.log(F.col("p0") / F.col("q0")))
         )
-        model = model.unionByName(level.select("gram", "p", "q", "gain"))
-    return sess.materialize(model.select("gram", "gain"))
+        model = model.unionByName(level.select("gram", "common", "p", "q", "gain"))
+    return sess.materialize(model.select("gram", "gain", "common"))
 
 
 def score_urls(urls: DataFrame, model: DataFrame) -> DataFrame:
     """(url, score) for distinct, non-null URLs: the mean log ratio per character."""
-    parts = urls.select("url", F.explode(grams(F.col("url"))).alias("gram"))
-    return parts.join(F.broadcast(model), "gram", "left").groupBy("url").agg(
-        (F.coalesce(F.sum("gain"), F.lit(0.0)) / (F.length("url") + 1)).alias("score")
+    # 128 bits stand for the URL, so that its text is not shuffled with each n-gram.
+    keyed = urls.select("url", F.xxhash64("url").alias("k"), F.xxhash64(F.lit(1), "url").alias("l"))
+    common = model.filter("common").select("gram", "gain")
+    parts = keyed.select("k", "l", F.explode(grams(F.col("url"))).alias("gram")).join(F.broadcast(common), "gram", "left")
+    rare = parts.filter("gain IS NULL").drop("gain").join(model.filter("NOT common").select("gram", "gain"), "gram")
+    gains = parts.filter("gain IS NOT NULL").groupBy("k", "l").agg(F.sum("gain").alias("gain")).unionByName(
+        rare.groupBy("k", "l").agg(F.sum("gain").alias("gain"))
+    ).groupBy("k", "l").agg(F.sum("gain").alias("gain"))
+    return keyed.join(gains, ["k", "l"], "left").select(
+        "url", (F.coalesce("gain", F.lit(0.0)) / (F.length("url") + 1)).alias("score")
     )
 
 

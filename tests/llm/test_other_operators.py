@@ -35,6 +35,17 @@ def test_url_model_tells_held_out_urls_apart(spark):
     assert np.mean([(r.score > 0) == bool(test[r.url]) for r in scored]) > 0.97
 
 
+def test_url_model_keeps_rare_grams_of_large_tables(spark):
+    rows = [(f"http://h.net/{i % 7}/common/path/{i % 10}", bool(i % 2)) for i in range(20_000)]
+    rows += [("http://h.net/qzx", True), ("http://h.net/kvj", False)] * 5
+    model = url_filter.train(spark.createDataFrame(rows, "url string, allow boolean"))
+    gains = {r.gram: r.common for r in model.filter("gram IN ('/qzx', '/kvj', 'http')").collect()}
+    assert gains == {"/qzx": False, "/kvj": False, "http": True}
+    urls = spark.createDataFrame([("http://h.net/qzx",), ("http://h.net/kvj",)], "url string")
+    scores = {r.url[-3:]: r.score for r in url_filter.score_urls(urls, model).collect()}
+    assert scores["qzx"] > scores["kvj"] + 0.1
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((40, 16))
