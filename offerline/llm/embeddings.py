@@ -1,11 +1,11 @@
 """Near-duplicate embeddings: spherical k-means cells and blocked cosines.
 
-Equal vectors of a label are merged first, so copies cost one row. Each other
-vector joins the ``PROBES`` cells whose unit centroids are nearest to it, and
-vectors of a label are compared where they share a cell; a pair that shares
-several counts in the lowest-numbered one. Two similar vectors have nearly the
-same nearest centroids, so pairs without a common cell are rare: see
-``tests/llm`` for the share of links found. Cells are cut into blocks of about
+Equal vectors of a label are merged first, so copies cost one row. A vector's
+home is the cell whose unit centroid is nearest to it, and it is a guest in each
+lower-numbered cell that a link could reach: the plane between two centroids
+separates their cells, and a vector whose angle to that plane is larger than the
+angle of a link has no link beyond it. Every link is thus found exactly once, in
+the lower-numbered home of its two vectors. Cells are cut into blocks of about
 ``BLOCK_ROWS`` and a task compares two blocks, so a cell that holds a large part
 of all rows is spread out. It returns a count for each vector and a spanning
 forest of the links, never the pairs themselves.
@@ -27,8 +27,7 @@ THRESHOLD = 0.93
 CELL_ROWS = 2000
 MAX_CELLS = 4096
 SAMPLE_PER_CELL = 40
-PROBES = 4
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 2048
 ROUNDS = 8
 
 
@@ -52,15 +51,6 @@ def spherical_kmeans(vectors: np.ndarray, k: int, seed: int = 7) -> np.ndarray:
     return centres
 
 
-def _met_before(a: np.ndarray, b: np.ndarray, cell: int) -> np.ndarray:
-    """Whether the vectors of each pair of rows also share a cell below ``cell``."""
-    met = np.zeros(len(a), bool)
-    for i in range(a.shape[1]):
-        for j in range(b.shape[1]):
-            met |= (a[:, i] == b[:, j]) & (a[:, i] < cell)
-    return met
-
-
 def smallest_reached(x: np.ndarray, y: np.ndarray, n: int) -> np.ndarray:
     """The smallest of ``n`` rows that each row reaches over the links x - y."""
     least = np.arange(n)
@@ -73,22 +63,20 @@ def smallest_reached(x: np.ndarray, y: np.ndarray, n: int) -> np.ndarray:
         least = least[least]
 
 
-def link_block(a: pd.DataFrame, b: pd.DataFrame | None, cell: int, threshold: float) -> pd.DataFrame:
+def link_block(a: pd.DataFrame, b: pd.DataFrame | None, threshold: float) -> pd.DataFrame:
     """Links between two blocks of a cell, or within one: (vec, links, other).
 
     ``links`` counts the vectors, copies included, that a row's vector links
     with here, and ``other`` is one that it reaches here, the same for all
     vectors that reach each other.
     """
-    load = lambda block: (unit(np.stack(block["v"].to_numpy())), np.stack(block["cells"].to_numpy()))
-    va, ca = load(a)
-    vb, cb = (va, ca) if b is None else load(b)
+    load = lambda block: unit(np.stack(block["v"].to_numpy()))
+    va = load(a)
+    vb = va if b is None else load(b)
     linked = va @ vb.T >= threshold
     if b is None:
         linked = np.triu(linked, 1)
     x, y = np.nonzero(linked)
-    new = ~_met_before(ca[x], cb[y], cell)
-    x, y = x[new], y[new]
     both = a if b is None else pd.concat([a, b])
     if b is not None:
         y = y + len(a)
@@ -130,37 +118,47 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     # The centroids only decide where rows meet, so a sample of bounded size may place them.
     taken = merged.filter(F.size("v") == dims).orderBy(F.xxhash64("v")).limit(k * SAMPLE_PER_CELL).select("v").toArrow()
     centres = spherical_kmeans(unit(taken.column("v").combine_chunks().values.to_numpy().reshape(-1, dims)), k)
-    probes = min(PROBES, len(centres))
+    # The sine of the largest angle between linked vectors.
+    reach = float(np.sqrt(1 - max(threshold, 0.0) ** 2))
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for size, part in frame.groupby(frame["v"].map(len)):
                 if size == dims:
                     near = unit(np.stack(part["v"].to_numpy())) @ centres.T
-                    cells = np.argpartition(-near, probes - 1, axis=1)[:, :probes]
+                    home = near.argmax(axis=1)
+                    lead = near[np.arange(len(near)), home][:, None] - near
+                    gap = np.sqrt(np.maximum(2 - 2 * (centres[home] @ centres.T), 0))
+                    reached = (lead <= reach * gap + 1e-7) & (np.arange(len(centres)) <= home[:, None])
+                    cells = [np.flatnonzero(r).astype(np.int32) for r in reached]
                 else:
-                    cells = np.full((len(part), 1), -1 - size)
-                yield part.assign(cells=list(cells.astype(np.int32)))
+                    home = np.full(len(part), -1 - size)
+                    cells = list(home[:, None].astype(np.int32))
+                yield part.assign(home=home, cells=cells)
 
     kind = merged.schema["v"].dataType.simpleString()
     placed = sess.materialize(merged.select("label", "vec", "copies", "v").mapInPandas(
-        place, f"label long, vec long, copies long, v {kind}, cells array<int>"
-    )).withColumn("cell", F.explode("cells"))
-    blocks = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    # Every block of a cell meets itself and each other block; the pair is named by its two numbers.
+        place, f"label long, vec long, copies long, v {kind}, home int, cells array<int>"
+    )).withColumn("cell", F.explode("cells")).drop("cells").withColumn("home", F.col("home") == F.col("cell"))
+    blocks = placed.groupBy("label", "cell").agg(
+        F.ceil(F.count_if("home") / BLOCK_ROWS).cast("int").alias("homes"),
+        F.ceil(F.count_if(~F.col("home")) / BLOCK_ROWS).cast("int").alias("guests"),
+    ).filter("homes > 0")
+    # Home blocks come first and meet every block, themselves included; guest blocks meet the home
+    # blocks only. The pair is named by its two numbers.
     pairs = placed.join(blocks, ["label", "cell"]).withColumn(
-        "block", F.pmod(F.xxhash64("vec"), "blocks").cast("int")
-    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "block", F.expr("int(IF(home, pmod(xxhash64(vec), homes), homes + pmod(xxhash64(vec), guests)))")
+    ).withColumn("other", F.explode(F.expr("sequence(0, IF(home, homes + guests, homes) - 1)"))).select(
         "label", "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "vec", "copies", "v", "cells",
+        "block", "vec", "copies", "v",
     )
 
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        _, cell, low, high = key
+        _, _, low, high = key
         a, b = group[group["block"] == low], None if low == high else group[group["block"] == high]
         if not len(a) or (b is not None and not len(b)):
             return pd.DataFrame({"vec": [], "links": [], "other": []}).astype("int64")
-        return link_block(a, b, cell, threshold)
+        return link_block(a, b, threshold)
 
     found = sess.materialize(
         pairs.groupBy("label", "cell", "low", "high").applyInPandas(compare, "vec long, links long, other long")

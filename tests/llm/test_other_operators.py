@@ -70,8 +70,8 @@ def test_embedding_links_match_brute_force(spark):
     assert embeddings.near_duplicates(frame.limit(0)).count() == 0
 
 
-def test_embedding_cells_find_the_links_of_scattered_vectors(spark, monkeypatch):
-    """At least 99 in 100 links are found with 40 cells over vectors that form no clusters."""
+def test_embedding_cells_find_every_link_of_scattered_vectors(spark, monkeypatch):
+    """No link is lost at the borders of 40 cells over vectors that form no clusters."""
     rng = np.random.default_rng(5)
     base = rng.standard_normal((4000, 64))
     near = base + rng.standard_normal(base.shape) * 0.36
@@ -81,8 +81,7 @@ def test_embedding_cells_find_the_links_of_scattered_vectors(spark, monkeypatch)
     got = {r.vec_id: r.n_links for r in embeddings.near_duplicates(frame).collect()}
     unit = embeddings.unit(vectors)
     expected = (unit @ unit.T >= 0.93).sum(axis=1) - 1
-    assert expected.sum() > 2000 and all(got[i] <= n for i, n in enumerate(expected))
-    assert sum(got.values()) >= 0.99 * expected.sum()
+    assert expected.sum() > 2000 and all(got[i] == n for i, n in enumerate(expected))
 
 
 def test_chat_escapes_are_reversible():
