@@ -140,6 +140,42 @@ def rank_within(df: DataFrame, key: list[str], order: list[str], out: str) -> Da
     return joined.select(*df.columns, (F.col("_local") + offset).cast("long").alias(out))
 
 
+def totals_before(df: DataFrame, key: list[str], order: list[str], totals: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add running totals of each key over the rows before each row, in (order) sequence.
+
+    ``totals`` maps a new column to ("sum", "min" or "max", column). Each total is
+    associative, so every slice is totalled by itself, and what a slice adds is
+    handed on to the slices after it that go on with the same key. Without rows
+    before, sums are 0 and other totals NULL.
+    """
+    merge = {"sum": lambda a, b: a + b, "min": F.least, "max": F.greatest}
+    whole = {"sum": F.sum, "min": F.min, "max": F.max}
+    blank = {"sum": lambda c: F.coalesce(c, F.lit(0)), "min": lambda c: c, "max": lambda c: c}
+    t = sorted_slices(df, key, order)
+    earlier = Window.partitionBy("_pid", *key).orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    local = t.select("*", *[blank[kind](whole[kind](c).over(earlier)).alias(out) for out, (kind, c) in totals.items()])
+    # The total of the last key of each slice, then over all slices that key goes back to.
+    per_key = t.groupBy("_pid", *key).agg(
+        F.max("_mid").alias("_last"), *[blank[kind](whole[kind](c)).alias(out) for out, (kind, c) in totals.items()]
+    )
+    tails = per_key.groupBy("_pid").agg(
+        F.max_by(F.struct(*totals), "_last").alias("_tail"), F.max_by(F.struct(*key), "_last").alias("_tailkey"),
+        F.min_by(F.struct(*key), "_last").alias("_headkey"),
+    )
+    so_far = Window.partitionBy("_tailkey").orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
+    by_pid = Window.orderBy("_pid")
+    into = tails.select(
+        "_pid", "_headkey", "_tailkey",
+        F.struct(*[whole[kind](F.col("_tail")[out]).over(so_far).alias(out) for out, (kind, _) in totals.items()]).alias("_upto"),
+    ).select("_pid", "_headkey", F.lag("_tailkey").over(by_pid).alias("_prevtail"), F.lag("_upto").over(by_pid).alias("_in")).filter(
+        F.col("_prevtail").isNotNull() & _structs_equal(key, "_headkey", "_prevtail")
+    ).drop("_prevtail")
+    carried = F.col("_in").isNotNull() & _same_key(key, "_headkey")
+    return local.join(F.broadcast(into), "_pid", "left").select(*df.columns, *[
+        F.when(carried, merge[kind](F.col(out), F.col("_in")[out])).otherwise(F.col(out)).alias(out) for out, (kind, _) in totals.items()
+    ])
+
+
 def lower_median(df: DataFrame, key: list[str], value: str, out: str) -> DataFrame:
     """Per key, the lower median of the non-NULL ``value``s (the value at
     position ceil(n / 2) in ascending order), exactly, without gathering a
