@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
+import json
 import sys
 
 import pandas as pd
@@ -30,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # (status, body text) of one request; the body may be NULL.
 PageFetch = Callable[[int], tuple[int, str | None]]
+# The same for a page of a given pull.
+PullPageFetch = Callable[[int, int], tuple[int, str | None]]
 BatchFetch = Callable[[list[str]], tuple[int, str | None]]
 # (status, content type, bytes) of one photo download.
 PhotoFetch = Callable[[str], tuple[int, str | None, bytes | None]]
@@ -73,6 +76,39 @@ def fetch_feed_pages(
     return numbers.mapInPandas(run, FEED_LANDING)
 
 
+def _entries(status: int, body: str | None) -> int:
+    """How many entries a feed page holds; 0 for a failed one."""
+    try:
+        return len(json.loads(body)["Items"]) if status == 200 else 0
+    except (TypeError, ValueError, KeyError, AttributeError):
+        return 0
+
+
+def fetch_pages_in_turn(asks: DataFrame, fetch_page: PullPageFetch) -> DataFrame:
+    """Ask for pages of several pulls, each pull's pages one after another.
+
+    A row of ``asks`` (run_id, first, last, room) stands for the pages ``first`` to ``last``
+    of a pull. A page is asked for only if the one before it had entries, and if ``room``
+    is NULL or exceeds the entries of the pages before.
+    """
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for run_id, first, last, room in zip(part["run_id"], part["first"], part["last"], part["room"]):
+                left = float("inf") if pd.isna(room) else room
+                for page in range(int(first), int(last) + 1):
+                    result = _call(fetch_page, int(run_id), page)
+                    status, body = result if result is not None else (-1, None)
+                    yield pd.DataFrame(
+                        [(int(run_id), page, _now(), int(status), body)], columns=["run_id", "page", "fetched_at", "status", "body"]
+                    )
+                    found = _entries(status, body)
+                    left -= found
+                    if not found or left <= 0:
+                        break
+
+    return asks.select("run_id", "first", "last", "room").mapInPandas(run, FEED_LANDING)
+
+
 def fetch_offer_details(batches: DataFrame, fetch_batch: BatchFetch) -> DataFrame:
     """One detail request per (run_id, page, batch) row with ``offer_ids``."""
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
