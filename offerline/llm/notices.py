@@ -39,7 +39,7 @@ NOTICES = (
     Notice("general public license", "gpl", 2),
     Notice("all rights reserved", "reserved", 2),
     Notice("apache license version 2 0", "apache-2.0", 2),
-    Notice("mit license", "mit", 1),
+    Notice("mit license", "mit", 0),
     Notice("mozilla public license", "mpl", 2),
     Notice("creative commons attribution", "cc-by", 2),
     Notice("permission is hereby granted free of charge", "permissive", 4),
@@ -91,18 +91,29 @@ def _pattern(phrase: str, edits: int):
 
 
 def scan(text: bytes, notice: Notice) -> Iterator[tuple[int, int, int, str]]:
-    """(start byte, end byte, edits, matched text) of every match of a notice."""
+    """(start byte, end byte, edits, matched text) of every match of a notice.
+
+    Exact matches are found first; every byte of a non-ASCII character belongs to a word,
+    so the bytes beside a match tell whether it ends there.
+    """
     slack = notice.edits + 1
     size = len(notice.phrase.encode())
     seen = set()
+    for hit in re.finditer(rb"(?<![^ \n])" + re.escape(notice.phrase.encode()) + rb"(?![^ \n])", text):
+        seen.add(hit.start())
+        yield hit.start(), hit.end(), 0, notice.phrase
+    if not notice.edits:
+        return
     for offset, piece in pieces(notice):
         for hit in re.finditer(re.escape(piece), text):
             low = max(hit.start() - offset - slack, 0)
-            # Bytes of a cut character at the rim are dropped; the rim is outside any match.
-            raw = text[low:low + size + 2 * slack]
-            while raw and 0x80 <= raw[0] < 0xC0:
-                raw, low = raw[1:], low + 1
-            around = raw.decode("utf-8", "ignore")
+            high = min(low + size + 2 * slack, len(text))
+            # Characters at the rim stay whole, since they decide whether a match ends a word.
+            while 0x80 <= text[low] < 0xC0:
+                low -= 1
+            while high < len(text) and 0x80 <= text[high] < 0xC0:
+                high += 1
+            around = text[low:high].decode()
             match = verify(notice.phrase, notice.edits, around)
             if match:
                 start = low + len(around[:match[0]].encode())

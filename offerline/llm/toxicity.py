@@ -18,15 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from offerline import session as sess
 from offerline.llm import words as W
 from offerline.llm.columns import unused
 
 WINDOW, STRIDE = 64, 48
 HIDDEN, WORD_SIZE, CHAR_SIZE = 8, 8, 4
 TRIGRAMS = 4096
-# Bounds of the training sample and of the known words.
+# Bounds of the training sample and of the known words. Texts with more windows are not in the
+# sample; those in it are read whole.
 TRAIN_TEXTS = 1500
-TRAIN_WINDOWS = 24
+TRAIN_WINDOWS = 400
 KNOWN_WORDS = 20_000
 # Small samples are passed over more often, up to about so many steps.
 EPOCHS, STEPS, BATCH, RATE = 5, 400, 128, 0.01
@@ -45,7 +47,10 @@ class Windows:
         lengths = found.ends - found.starts
         self.head = np.cumsum(lengths) - lengths
         inside = np.repeat(found.starts - self.head, lengths) + np.arange(lengths.sum())
-        self.trigram = (wide[inside] * 7919 + wide[inside + 1] * 104729 + wide[inside + 2] * 1299709) % TRIGRAMS
+        # Nothing beside a word enters its trigrams.
+        before, after = wide[inside], wide[inside + 2]
+        before[self.head] = after[self.head + lengths - 1] = 0
+        self.trigram = (before * 7919 + low[inside] * 104729 + after * 1299709) % TRIGRAMS
         self.lengths = lengths
         counts = np.diff(found.bounds)
         # The last window ends with the text; a text without words has no window.
@@ -210,16 +215,17 @@ def train(samples: list[tuple[list[str], int]], seed: int = 5) -> Network:
 
 
 def _sample_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Up to ``TRAIN_WINDOWS`` windows of each text, spread over all of it."""
+    """All windows of each text, or null for a text of more than ``TRAIN_WINDOWS``."""
     for batch in batches:
         for block in W.blocks(batch.column(1)):
             w = Windows(block, np.zeros(0, np.uint64))
             starts, ends = w.spans
             rows = []
             for i in range(block.last - block.first):
-                own = np.flatnonzero(w.text == i)
-                own = own[np.unique(np.linspace(0, len(own) - 1, TRAIN_WINDOWS).astype(int))] if len(own) else own
-                rows.append([block.raw[starts[w.start[j]]:ends[w.start[j] + w.size[j] - 1]].tobytes().decode() for j in own])
+                own = np.arange(*np.searchsorted(w.text, [i, i + 1]))
+                rows.append([
+                    block.raw[starts[w.start[j]]:ends[w.start[j] + w.size[j] - 1]].tobytes().decode() for j in own
+                ] if len(own) <= TRAIN_WINDOWS else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[block.first:block.last], pa.array(rows, pa.list_(pa.string()))], names=["toxic", "windows"]
             )
@@ -236,13 +242,15 @@ def fit(documents: DataFrame, labels: DataFrame) -> Network:
     one = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = [one.filter(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_TEXTS) for y in (0, 1)]
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("toxic", "text")
-    rows = texts.mapInArrow(_sample_windows, "toxic int, windows array<string>").collect()
+    rows = texts.mapInArrow(_sample_windows, "toxic int, windows array<string>").filter("windows IS NOT NULL").collect()
     return train(sorted(((r.windows, r.toxic) for r in rows), key=lambda r: (r[1], r[0])))
 
 
-def score(documents: DataFrame, network: Network, name: str = "score") -> DataFrame:
-    """The documents with a toxicity score from 0 to 1; texts without words,
-    null texts included, score 0."""
+def score(documents: DataFrame, network: Network) -> DataFrame:
+    """The columns of the documents, with a score from 0 to 1 in place of ``text``.
+
+    Texts without words, null texts included, score 0. Other texts do not matter to a score.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(network)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,9 +260,10 @@ def score(documents: DataFrame, network: Network, name: str = "score") -> DataFr
             for block in W.blocks(batch.column("text")):
                 w = Windows(block, net.known)
                 np.maximum.at(best, block.first + w.text, net.score(w).astype(float))
-            yield batch.append_column(name, pa.array(best))
+            yield batch.drop_columns(["text"]).append_column("score", pa.array(best))
 
-    return documents.mapInArrow(predict, StructType([*documents.schema.fields, StructField(name, DoubleType())]))
+    kept = [field for field in documents.schema.fields if field.name != "text"]
+    return documents.mapInArrow(predict, StructType([*kept, StructField("score", DoubleType())]))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,7 +276,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that score below ``REJECT_AT``, columns unchanged."""
+    """The documents that score below ``REJECT_AT``, columns unchanged.
+
+    Only a key and the text of each document are sent to the network.
+    """
     network = fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    name = unused(docs, "toxicity")
-    return score(docs, network, name).filter(F.col(name) < REJECT_AT).select(*docs.columns)
+    key = unused(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    scored = score(keyed.select(F.col(key).alias("row_key"), "text"), network)
+    toxic = sess.materialize(scored.filter(F.col("score") >= REJECT_AT).select(F.col("row_key").alias(key)).distinct())
+    return keyed.join(toxic, key, "left_anti").select(*docs.columns)

@@ -138,3 +138,23 @@ def test_texts_without_words_score_zero(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "...")], "doc_id bigint, text string")
     got = toxicity.score(docs, toxicity.train([])).collect()
     assert [r.score for r in got] == [0.0] * 3
+
+
+def test_toxicity_does_not_depend_on_neighbouring_texts(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choice("abcdefgh") * rng.randrange(1, 6) for _ in range(rng.randrange(1, 90))) for _ in range(60)]
+    net = toxicity.train([([" ".join(t.split()[:60])], i % 2) for i, t in enumerate(texts)])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    whole = {r.doc_id: r.score for r in toxicity.score(rows.coalesce(1), net).collect()}
+    apart = {r.doc_id: r.score for r in toxicity.score(rows.repartition(20), net).collect()}
+    assert len(whole) == 60 and all(abs(whole[i] - apart[i]) < 1e-5 for i in whole)
+
+
+def test_toxic_documents_are_dropped_whole(spark, tmp_path):
+    rows = [(i, f"{'vile words' if i % 2 else 'kind words'} number {i} " * 5, "x", i) for i in range(80)] + [(None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, Score string, row_key bigint")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id bigint, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = toxicity.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted((r for r in rows if r[0] is None or r[0] % 2 == 0), key=str)

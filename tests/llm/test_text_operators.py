@@ -172,6 +172,20 @@ def test_notices_exact_and_fuzzy(spark):
     assert got == {0: [("cc-by", 1, 0), ("reserved", 3, 0)], 1: [("gpl", 2, 2)], 2: [], 3: [], 4: [("cc-by", 0, 0), ("cc-by", 2, 0)]}
 
 
+def test_exact_notices_are_whole_words(spark):
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    joins = [" ", "-", "“", "” ", "é", "’s ", "🙂", "\n", "\u00a0", ". ", "x"]
+    rng = random.Random(6)
+    texts = ["".join(rng.choice(["CC BY", "cc", "by", "All rights\nreserved", "general public license", "it license"]) + rng.choice(joins)
+                     for _ in range(rng.randrange(12))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for r in notices.find_notices(docs).collect():
+        said = split_words(texts[r.doc_id])
+        want = sorted((phrases[p], i) for p in phrases for i in range(len(said)) if said[i:i + len(p.split())] == p.split())
+        assert sorted((n["label"], n["first_word"]) for n in r.notices if n["edits"] == 0 and n["phrase"] in phrases) == want
+        assert "mit" not in {n["label"] for n in r.notices}
+
+
 def test_token_ids_equal_the_tokenizer(rows):
     slow, fast = Tokenizer.from_file(TOKENIZER), tokens.token_ids(TOKENIZER)
     odd = ["a  b", "a   b", "a \n b", " x", "x ", "a\n\n  b", "é\u00a0 b", "it's <|endoftext|> x", "a\t b 3.4 !! "]
