@@ -213,9 +213,18 @@ def place_documents(spark: SparkSession, docs: DataFrame, tables_dir: str, token
     return pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
-def sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
-    """The packed token ids, one row per sequence: join the pieces' ``ids``
-    (by doc_id and piece) to their places and put them in order."""
-    joined = pieces.select("doc_id", "piece", "ids").join(placed.select("doc_id", "piece", "sequence_id", "offset"), ["doc_id", "piece"])
-    held = joined.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("held"))
-    return held.select("sequence_id", F.aggregate("held", F.lit(b"").cast("binary"), lambda a, x: F.concat(a, x["ids"])).alias("ids"))
+def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """The training sequences themselves, one row each.
+
+    ``ids`` holds the token ids as little-endian 32-bit numbers, and ``pieces`` says in
+    their order which part of which document stands where.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    placed = pack(sess.materialize(tokenised_pieces(docs, path)))
+    held = placed.groupBy("sequence_id").agg(
+        F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids"))).alias("held")
+    )
+    return held.select(
+        "sequence_id", F.aggregate("held", F.lit(b"").cast("binary"), lambda ids, piece: F.concat(ids, piece["ids"])).alias("ids"),
+        F.transform("held", lambda piece: piece.dropFields("ids")).alias("pieces"),
+    )

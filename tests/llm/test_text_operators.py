@@ -172,6 +172,21 @@ def test_notices_exact_and_fuzzy(spark):
     assert got == {0: [("cc-by", 1, 0), ("reserved", 3, 0)], 1: [("gpl", 2, 2)], 2: [], 3: [], 4: [("cc-by", 0, 0), ("cc-by", 2, 0)]}
 
 
+def test_sequences_hold_all_token_ids(spark, docs, rows):
+    slow, got = Tokenizer.from_file(TOKENIZER), Counter()
+    for r in packing.packed_sequences(spark, docs, "", TOKENIZER).collect():
+        ids = np.frombuffer(bytes(r.ids), "<u4")
+        assert len(ids) == sum(p.length for p in r.pieces) <= 1024
+        for p in r.pieces:
+            got[p.doc_id, p.start, tuple(ids[p.offset:p.offset + p.length].tolist())] += 1
+    want = Counter()
+    for doc, text, *_ in rows:
+        ids = slow.encode(text or "", add_special_tokens=False).ids + [2]
+        cuts = [0, *range(len(ids) % 1024 or 1024, len(ids) + 1, 1024)]
+        want.update((doc, a, tuple(ids[a:b])) for a, b in zip(cuts[:-1], cuts[1:]))
+    assert got == want
+
+
 def test_exact_notices_are_whole_words(spark):
     phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
     joins = [" ", "-", "“", "” ", "é", "’s ", "🙂", "\n", "\u00a0", ". ", "x"]
