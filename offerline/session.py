@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for all date text, and adaptive
 # execution so that joins on skewed keys are split and small sides are
-# broadcast only after their real size is known.
+# broadcast only after their real size is known. Rows can hold long texts, so
+# batches for Python are bounded by size; executors and Python workers hold
+# several at a time.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
