@@ -197,6 +197,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     The found documents are few, so they are matched on a hash of id and text
     that repeated rows share; a null text never matches.
     """
+    sess.prepare(spark)
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     key = unused(docs, "row_key")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))

@@ -103,6 +103,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
     ``n_chars`` follows the new text where the table has it; other columns stay.
     """
+    sess.prepare(spark)
     cleaned, runs = delete_repeats(docs)
     kept = cleaned.filter(F.col(runs).isNull() | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:

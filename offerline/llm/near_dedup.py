@@ -277,6 +277,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     Documents without words all stay. Of fully repeated rows one stays.
     """
+    sess.prepare(spark)
     grouped = sess.materialize(group_documents(docs))
     key = unused(docs, "row_key")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))

@@ -219,6 +219,7 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str, toke
     ``ids`` holds the token ids as little-endian 32-bit numbers, and ``pieces`` says in
     their order which part of which document stands where.
     """
+    sess.prepare(spark)
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     placed = pack(sess.materialize(tokenised_pieces(docs, path)))
     held = placed.groupBy("sequence_id").agg(

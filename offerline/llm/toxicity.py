@@ -280,6 +280,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
     Only a key and the text of each document are sent to the network.
     """
+    sess.prepare(spark)
     network = fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     key = unused(docs, "row_key")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
