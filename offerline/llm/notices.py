@@ -99,9 +99,10 @@ def scan(text: bytes, notice: Notice) -> Iterator[tuple[int, int, int, str]]:
     slack = notice.edits + 1
     size = len(notice.phrase.encode())
     seen = set()
-    for hit in re.finditer(rb"(?<![^ \n])" + re.escape(notice.phrase.encode()) + rb"(?![^ \n])", text):
-        seen.add(hit.start())
-        yield hit.start(), hit.end(), 0, notice.phrase
+    for hit in re.finditer(re.escape(notice.phrase.encode()), text):
+        if text[hit.start() - 1] in (_SPACE, _BREAK) and text[hit.end()] in (_SPACE, _BREAK):
+            seen.add(hit.start())
+            yield hit.start(), hit.end(), 0, notice.phrase
     if not notice.edits:
         return
     for offset, piece in pieces(notice):
