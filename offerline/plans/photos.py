@@ -48,20 +48,23 @@ def _writer(folder: str):
         filesystem, root = fs.FileSystem.from_uri(folder)
         filesystem.create_dir(f"{root}/images", recursive=True)
         for batch in batches:
-            sizes = []
+            rows = []
             for path, content in zip(batch["path"], batch["content"]):
-                with filesystem.open_output_stream(f"{root}/{path}") as out:
+                # Item ids come from the feed, so a slash in one must not name another folder.
+                name = path.removeprefix("images/").replace("%", "%25").replace("/", "%2F")
+                with filesystem.open_output_stream(f"{root}/images/{name}") as out:
                     out.write(content)
-                sizes.append(len(content))
-            yield pd.DataFrame({"path": batch["path"], "bytes": sizes})
+                rows.append((f"images/{name}", len(content)))
+            yield pd.DataFrame(rows, columns=["path", "bytes"])
 
     return write
 
 
 def write_photo_files(fetched: DataFrame, folder: str) -> DataFrame:
     """Write each present photo to ``<folder>/<path>``; returns the written
-    paths and sizes. Tasks overwrite their own files, so a retried task
-    leaves the same result."""
+    paths and sizes. Slashes and percent signs in an item id are percent-encoded
+    in its file names, so every file stays in ``<folder>/images``. Tasks
+    overwrite their own files, so a retried task leaves the same result."""
     present = fetched.filter("ok").select("path", "content")
     return present.mapInPandas(_writer(folder), "path string, bytes long")
 
