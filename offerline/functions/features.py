@@ -14,6 +14,7 @@ import math
 import re
 import sys
 import uuid
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -40,8 +41,13 @@ def parse_strict_json(text: str, **numbers):
     return json.loads(text, parse_constant=_reject_constant, **numbers)
 
 
-def render_json_text(text: str) -> str | None:
-    """Indented form of a JSON text, or None when it is not one JSON value."""
+def read_json(text: str, exact: bool = False) -> tuple[object, Callable[[str], str]]:
+    """The value of a JSON text, and a function that completes texts made from it.
+
+    Numbers that Python cannot hold, or with ``exact`` all with a fraction or exponent, are
+    marks in the value; the function puts their source text back. It also escapes surrogates,
+    which no text can hold. Raises ValueError or RecursionError if the text is no JSON value.
+    """
     mark, kept = uuid.uuid4().hex, []
 
     def keep(number: str) -> str:
@@ -52,16 +58,25 @@ def render_json_text(text: str) -> str | None:
         return int(number) if len(number) < 4000 else keep(number)
 
     def real(number: str):
-        return keep(number) if math.isinf(float(number)) else float(number)
+        return keep(number) if exact or math.isinf(float(number)) else float(number)
+
+    value = parse_strict_json(text, parse_int=whole, parse_float=real)
 
+    def complete(made: str) -> str:
+        if kept:
+            made = re.sub(f'"?{mark}(\\d+)"?', lambda m: kept[int(m[1])], made)
+        return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", made)
+
+    return value, complete
+
+
+def render_json_text(text: str) -> str | None:
+    """Indented form of a JSON text, or None when it is not one JSON value."""
     try:
-        value = parse_strict_json(text, parse_int=whole, parse_float=real)
+        value, complete = read_json(text)
     except (ValueError, RecursionError):
         return None
-    shown = json.dumps(value, indent=2, ensure_ascii=False)
-    if kept:  # numbers too large for Python keep their source text
-        shown = re.sub(f'"{mark}(\\d+)"', lambda m: kept[int(m[1])], shown)
-    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", shown)
+    return complete(json.dumps(value, indent=2, ensure_ascii=False))
 
 
 @pandas_udf(T.StringType())

@@ -10,6 +10,7 @@ from offerline.operators import merge
 from offerline.operators import observations as ob
 from offerline.plans import ingest as batch_ingest
 from offerline.plans.insights import price_changes
+from offerline.plans.watches import shopper_notifications
 from offerline.sources import feed
 from offerline.sources.tables import Tables, read_table
 from offerline.streaming import landing
@@ -134,6 +135,43 @@ def price_change_stream_job(spark: SparkSession, tables_dir: str, root: str | No
     )
 
 
+def _notify(tables_dir: str):
+    """Notifications of the offers that a micro-batch touches; all others are carried over."""
+    def build(
+        spark: SparkSession, landed: dict[str, DataFrame], context: landing.BatchContext
+    ) -> dict[str, DataFrame]:
+        obs = observations_for_batch(spark, landed, context)
+        seen = obs
+        if context.previous is not None:  # a late page can also take an observation away
+            seen = obs.unionByName(read_table(spark, context.previous, "observations"))
+        touched = sess.materialize(seen.join(context.touched_runs, "run_id", "left_semi").select("offer_id").distinct())
+        acc = sess.materialize(ob.accepted(obs).join(touched, "offer_id", "left_semi"))
+        found = shopper_notifications(acc, read_table(spark, tables_dir, "watch_rules")).withColumn("status", F.lit("unseen"))
+        if context.previous is not None:
+            found = found.unionByName(read_table(spark, context.previous, "notifications").join(touched, "offer_id", "left_anti"))
+        return {"notifications": found, "observations": obs}
+
+    return build
+
+
+def notify_shoppers(spark: SparkSession, tables_dir: str, root: str,
+                    paths: dict[str, str] | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed pages and responses into the notifications table and return it.
+
+    With the ``root`` of an earlier run it resumes from that run's checkpoint. A notification
+    is in the table once, however often its landings arrive.
+    """
+    paths = paths or _paths(tables_dir, ["feed_pages", "offer_responses"])
+    outputs = ["notifications", "observations"]
+    return read_table(spark, landing.run(spark, paths, root, _notify(tables_dir), outputs, files_per_trigger), "notifications")
+
+
+def shopper_notifications_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommendations, changes and nearing ends of watched offers, maintained from streamed pulls."""
+    root = sess.new_run_dir(sess.checkpoint_root(spark), "notifications")
+    return notify_shoppers(spark, tables_dir, root).drop("status")
+
+
 def _monitor_sql():
     from offerline.operators.observations import accepted_sql
     from offerline.sources.feed import FEED_SCAN_SQL
