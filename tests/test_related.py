@@ -50,3 +50,22 @@ def test_equals_brute_force(spark, monkeypatch, rare):
 def test_terms_of_all_items_relate_nothing(spark):
     rows = spark.createDataFrame([("a", ["x"]), ("b", ["x"])], "source_item_id string, terms array<string>")
     assert related.related_items(rows, 2).count() == 0
+
+
+def test_frequent_words_are_compared_in_bounded_blocks(spark, monkeypatch):
+    """Every word is frequent, so counts alone must tell which titles can matter."""
+    monkeypatch.setattr(related, "RARE", 3)
+    monkeypatch.setattr(related, "BLOCK", 25)
+    rng = random.Random(8)
+    titles = {f"i{i:03}": {f"w{min(int(rng.expovariate(0.2)), 19)}" for _ in range(rng.randrange(2, 6))} for i in range(400)}
+    rows = spark.createDataFrame([(i, sorted(t)) for i, t in titles.items()], "source_item_id string, terms array<string>")
+    best, pairs = brute_force(titles, 400)
+    got = {(r.source_item_id, r["rank"]): r.similarity for r in related.related_items(rows, 400).collect()}
+    assert got == pytest.approx({(i, n + 1): s for i, found in best.items() for n, s in enumerate(found)})
+
+    vectors = related.title_vectors(rows, 400).cache()
+    names = {r.id: r["class"] for r in vectors.collect()}
+    floors = {names[r.id]: r.floor for r in related.similarity_bounds(vectors).collect()}
+    tenth = {a: sorted((pairs[a, b] for b in names.values() if a != b), reverse=True)[9] for a in names.values()}
+    assert all(floor <= tenth[a] + 1e-9 for a, floor in floors.items())
+    assert sum(floor >= 0.6 * tenth[a] for a, floor in floors.items()) > 0.9 * len(names)
