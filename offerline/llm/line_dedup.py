@@ -72,6 +72,10 @@ def _without(text: pd.Series, runs: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+# Spark would otherwise run it again for each use of the new text, in a Python worker of its own.
+_without = _without.asNondeterministic()
+
+
 def delete_repeats(documents: DataFrame, min_lines: int = 1) -> tuple[DataFrame, str]:
     """The documents with later copies of line runs deleted from ``text``, and
     the name of an added column with the deleted runs (null if none).

@@ -238,7 +238,8 @@ def group_documents(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
     )
     needed = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     sample = classes.select("content", "key").join(needed, "content").select("key", "content").distinct()
-    texts = keyed.select("key", "text").join(sample, "key").dropDuplicates(["content"])
+    # Each content has one key, and the join has brought equal keys together: texts are shuffled once.
+    texts = keyed.select("key", "text").join(sample, "key").dropDuplicates(["key"])
     sets = sess.materialize(
         texts.select("content", "text").mapInArrow(_shingle_sets, "content binary, shingles binary, weights binary, size bigint")
     )

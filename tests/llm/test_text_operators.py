@@ -237,3 +237,11 @@ def test_operators_take_empty_tables(spark, docs):
     assert packing.pack(packing.tokenised_pieces(none, TOKENIZER)).count() == 0
 
 
+def test_lines_are_deleted_once_a_row(spark, capsys):
+    """Filter, length and text use one result, so a task needs one Python worker."""
+    docs = spark.createDataFrame([(1, "a\nb", 3), (2, "a\nc", 3), (3, "a", 1)], "doc_id bigint, text string, n_chars int")
+    kept = line_dedup.drop_repeated_lines(spark, docs, "")
+    kept.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("ArrowEvalPython") == 1
+    assert sorted(map(tuple, kept.collect())) == [(1, "a\nb", 3), (2, "c", 1)]
