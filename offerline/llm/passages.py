@@ -2,12 +2,12 @@
 
 Seeds are hashes of five words, thinned by winnowing: of every ``WINDOW``
 neighbouring shingles the smallest hash is kept, so equal passages keep equal
-seeds. Seeds that occur once in the corpus are dropped. Of those left, each pair of
-neighbours and each run of ``RUN_SEEDS`` is matched with its first occurrence only,
-which costs two matches per seed however common a passage is. A phrase that happens
-to occur earlier elsewhere cannot hide a passage: the first occurrence of a run
-holds a whole passage itself. Matches between two
-documents that lie in the same order in both are chained, with a cost for gaps;
+seeds. Seeds that occur once in the corpus are dropped. Of those left, pairs of
+neighbours and pairs further apart are matched with their first occurrence, which
+costs few matches per seed however common a passage is. A phrase that happens to
+occur earlier elsewhere cannot hide a passage: a document that shares no passage with
+the first holder of a wide pair is compared with all its other holders.
+Matches between two documents that lie in the same order in both are chained, with a cost for gaps;
 a Fenwick tree over the other document's positions finds each match's best
 predecessor. The gaps of a chain are then aligned word by word, and chains that
 are long and alike enough are passages.
@@ -28,8 +28,9 @@ from offerline import session as sess
 from offerline.llm import words as W
 
 WINDOW = 8
-RUN_SEEDS = 8
 MIN_WORDS = 30
+# Any MIN_WORDS equal words hold two seeds that are this far apart, or up to WINDOW - 1 words more.
+SPAN = MIN_WORDS - W.SHINGLE_WORDS - 2 * (WINDOW - 1)
 THRESHOLD = 0.8
 MAX_GAP = 50
 GAP_COST = 0.1
@@ -200,64 +201,103 @@ def _align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def seed_phrases(spots: DataFrame) -> DataFrame:
-    """(phrase, doc, at) for each pair and each run of neighbouring seeds that occur more than once.
+    """(phrase, wide, doc, at) for the close and the wide pairs of seeds that occur more than once.
 
-    A phrase starts at the word ``at``. Seeds that occur once do not part neighbours, so an
-    edit inside a phrase leaves it whole.
+    A phrase starts at the word ``at``. Close pairs are neighbours. Wide ones are ``SPAN`` to
+    ``SPAN + WINDOW - 1`` words apart, so any ``MIN_WORDS`` equal words hold one, and short
+    common lines hold none. Seeds that occur once do not part neighbours, so an edit
+    inside a phrase leaves it whole.
     """
     # Written before the join, so that a very common seed can be split there.
     repeated = sess.materialize(spots.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed"))
     # Fully repeated rows are one document and give the same spots.
     held = spots.join(repeated, "seed", "left_semi").repartition("doc").dropDuplicates(["doc", "at"])
     ahead = Window.partitionBy("doc").orderBy("at")
-    pair = F.when(F.lead("at").over(ahead) - F.col("at") <= MAX_GAP, F.xxhash64("seed", F.lead("seed").over(ahead)))
-    run = F.collect_list("seed").over(ahead.rowsBetween(0, RUN_SEEDS - 1))
-    named = held.select("doc", "at", pair.alias("pair"), run.alias("run"))
-    phrases = sess.materialize(named.select(
-        F.explode(F.array("pair", F.when(F.size("run") == RUN_SEEDS, F.xxhash64("run")))).alias("phrase"), "doc", "at"
-    ).filter("phrase IS NOT NULL"))
+    close = F.when(F.lead("at").over(ahead) - F.col("at") <= MAX_GAP, F.lead("seed").over(ahead))
+    far = F.collect_set("seed").over(ahead.rangeBetween(SPAN, SPAN + WINDOW - 1))
+    named = held.select("seed", "doc", "at", close.alias("close"), far.alias("far"))
+    phrases = sess.materialize(named.select("seed", "doc", "at", F.explode(F.concat(
+        F.array(F.struct(F.col("close").alias("end"), F.lit(False).alias("wide"))),
+        F.transform("far", lambda end: F.struct(end.alias("end"), F.lit(True).alias("wide"))),
+    )).alias("to")).filter("to.end IS NOT NULL").select(
+        F.xxhash64("seed", "to.end", "to.wide").alias("phrase"), "to.wide", "doc", "at"
+    ))
     sess.discard(repeated)
     return phrases
 
 
-def repeated_passages(documents: DataFrame) -> DataFrame:
-    """Passages of at least ``MIN_WORDS`` words that a document shares with the
-    first document holding them or their parts: (doc_id, first_word, last_word, other_doc_id,
-    other_first_word, other_last_word, similarity).
-
-    "First" is by a hash of id and text, the same for every passage. Null and
-    empty texts share nothing; fully repeated rows count as one document. Every place of a
-    passage in a document is reported, but for those in the first document itself.
-    """
-    keyed = documents.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    spots = sess.materialize(keyed.select("doc", "text").mapInArrow(_seed_rows, "seed bigint, doc bigint, at int"))
-    phrases = seed_phrases(spots)
-    sess.discard(spots)
-    first = sess.materialize(phrases.groupBy("phrase").agg(
-        F.min(F.struct("doc", "at")).alias("m"), F.max("doc").alias("last")
-    ).filter("m.doc < last").select("phrase", F.col("m.doc").alias("other"), F.col("m.at").alias("first_at")))
-    matches = phrases.join(first, "phrase").filter("doc != other")
+def compared(keyed: DataFrame, matches: DataFrame) -> DataFrame:
+    """The passages that hold matches (doc, at, other, first_at): (doc, other, a, b, c, d, similarity)."""
     # One group holds the seeds of one document at most.
     grouped = matches.groupBy("doc", "other").agg(F.collect_set(F.struct("at", "first_at")).alias("matches"))
     chains = sess.materialize(grouped.mapInPandas(
         _chains, "doc bigint, other bigint, a int, b int, c int, d int, runs array<int>"
     ))
-    sess.discard(phrases, first)
     asked = chains.select("doc", "a", "b").union(chains.select("other", "c", "d")).distinct()
     per_doc = asked.groupBy("doc").agg(F.collect_list(F.struct("a", "b")).alias("asked"))
-    slices = sess.materialize(
+    cut = sess.materialize(
         keyed.join(per_doc, "doc").select("doc", "text", "asked").mapInArrow(
             _cut_slices, "doc bigint, a int, b int, lead int, words binary"
         )
-    ).dropDuplicates(["doc", "a", "b"])
+    )
+    slices = cut.dropDuplicates(["doc", "a", "b"])
     there = slices.select(F.col("doc").alias("other"), F.col("a").alias("c"), F.col("b").alias("d"),
                           F.col("lead").alias("lead2"), F.col("words").alias("words2"))
-    aligned = chains.join(slices, ["doc", "a", "b"]).join(there, ["other", "c", "d"]).select(
+    passages = sess.materialize(chains.join(slices, ["doc", "a", "b"]).join(there, ["other", "c", "d"]).select(
         "doc", "other", "a", "b", "c", "d", "runs", "lead", "words", "lead2", "words2"
-    ).mapInPandas(_align, "doc bigint, other bigint, a int, b int, c int, d int, similarity double")
+    ).mapInPandas(_align, "doc bigint, other bigint, a int, b int, c int, d int, similarity double"))
+    sess.discard(chains, cut)
+    return passages
+
+
+def outside(matches: DataFrame, passages: DataFrame) -> DataFrame:
+    """The matches that lie in no passage of the same two documents."""
+    m, p = matches.alias("m"), passages.alias("p")
+    return m.join(p, F.expr(
+        "m.doc = p.doc AND m.other = p.other AND m.at >= p.a AND m.at < p.b AND m.first_at >= p.c AND m.first_at < p.d"
+    ), "left_anti")
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Passages of at least ``MIN_WORDS`` words that documents share:
+    (doc_id, first_word, last_word, other_doc_id, other_first_word, other_last_word, similarity).
+
+    Each phrase is first compared with its first holder, by a hash of id and text. Documents
+    that share a passage there with the first holder are linked through it, however
+    many they are. A document that does not is compared with every other holder of its wide
+    phrases. So of two holders of a wide phrase, either both have a passage in common
+    with a third around it, or they were compared themselves.
+
+    Null and empty texts share nothing; fully repeated rows count as one document. Every place
+    of a passage in ``doc_id`` is reported, and one in ``other_doc_id``.
+    """
+    keyed = documents.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    spots = sess.materialize(keyed.select("doc", "text").mapInArrow(_seed_rows, "seed bigint, doc bigint, at int"))
+    phrases = seed_phrases(spots)
+    sess.discard(spots)
+    first = sess.materialize(phrases.groupBy("phrase").agg(
+        F.min(F.struct("doc", "at")).alias("m"), F.max("doc").alias("last")
+    ).filter("m.doc < last").select("phrase", F.col("m.doc").alias("other"), F.col("m.at").alias("first_at")))
+    matches = phrases.join(first, "phrase").filter("doc != other")
+    passages = compared(keyed, matches)
+    # Places less than MIN_WORDS apart are one, as where a text repeats a single word.
+    alone = sess.materialize(outside(matches.filter("wide"), passages).groupBy(
+        "phrase", "doc", F.col("other").alias("first"), F.floor(F.col("at") / MIN_WORDS).alias("cell")
+    ).agg(F.min("at").alias("at")).drop("cell"))
+    holders = phrases.join(alone.select("phrase").distinct(), "phrase", "left_semi").groupBy(
+        "phrase", F.col("doc").alias("other")
+    ).agg(F.min("at").alias("first_at"))
+    lone = alone.select("phrase", F.col("doc").alias("other"), F.lit(True).alias("lone")).distinct()
+    # Two documents that are both apart from the first holder meet once.
+    rest = alone.join(holders.join(lone, ["phrase", "other"], "left"), "phrase").filter(
+        "other != first AND other != doc AND (lone IS NULL OR other < doc)"
+    ).select("doc", "at", "other", "first_at")
+    more = compared(keyed, outside(rest, passages))
+    sess.discard(phrases, first, alone)
     names = keyed.select("doc", "doc_id").distinct()
     return (
-        aligned.join(names, "doc").join(names.select(F.col("doc").alias("other"), F.col("doc_id").alias("other_doc_id")), "other")
+        passages.union(more).join(names, "doc")
+        .join(names.select(F.col("doc").alias("other"), F.col("doc_id").alias("other_doc_id")), "other")
         .select("doc_id", F.col("a").alias("first_word"), (F.col("b") - 1).alias("last_word"), "other_doc_id",
                 F.col("c").alias("other_first_word"), (F.col("d") - 1).alias("other_last_word"), "similarity")
     )

@@ -49,3 +49,29 @@ def test_every_place_in_a_document_is_reported(spark):
     twice = [words(rng, 20) + passage + words(rng, 20) + passage + words(rng, 20) for _ in range(2)]
     [first, second] = sorted(found(spark, twice), key=lambda r: r.first_word)
     assert (first.first_word, first.last_word, second.first_word, second.last_word) == (20, 69, 90, 139)
+
+
+def test_pieces_elsewhere_hide_no_short_or_edited_passage(spark):
+    """Passages of 32 words, and of 60 with four words changed, whose every piece of 22 words is in other documents too."""
+    rng, texts, pairs = random.Random(7), [], set()
+    for n in range(24):
+        passage = words(rng, 60 if n % 2 else 32)
+        other = [f"edit{n}x{i}" if n % 2 and i % 15 == 14 else w for i, w in enumerate(passage)]
+        pairs.add((len(texts), len(texts) + 1))
+        texts += [words(rng, 30) + passage + words(rng, 30), words(rng, 40) + other + words(rng, 20)]
+        for whole in (passage, other):
+            texts += [words(rng, 40) + whole[i:i + 22] + words(rng, 40) for i in range(0, len(whole) - 20, 2)]
+    rows = found(spark, texts)
+    assert {tuple(sorted((r.doc_id, r.other_doc_id))) for r in rows} == pairs
+
+
+def test_two_documents_apart_from_the_first_holder_are_linked(spark):
+    """Of each six documents that share 20 words, three pairs go on with 20 words of their own."""
+    rng, texts, pairs = random.Random(8), [], set()
+    for _ in range(20):
+        common = words(rng, 20)
+        for _ in range(3):
+            passage = common + words(rng, 20)
+            pairs.add((len(texts), len(texts) + 1))
+            texts += [words(rng, 20) + passage + words(rng, 20) for _ in range(2)]
+    assert {tuple(sorted((r.doc_id, r.other_doc_id))) for r in found(spark, texts)} == pairs
