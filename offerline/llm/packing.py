@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
+from pyspark.sql.types import BinaryType
 
 from offerline import session as sess
 from offerline.llm.tokens import token_ids
@@ -34,17 +35,22 @@ PIECES_SCHEMA = (
 )
 
 
-def tokenised_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, end_token: int = END_TOKEN) -> DataFrame:
+def tokenised_pieces(
+    documents: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, end_token: int = END_TOKEN, narrow: bool = False
+) -> DataFrame:
     """Each document's token ids and an end token, cut into pieces.
 
     Documents of at most ``max_tokens`` are one piece. Longer ones have full
     pieces, but for the first, which takes the remainder. A null text counts
-    as empty and is one end token. ``ids`` are little-endian 32-bit integers;
+    as empty and is one end token. ``ids`` are little-endian 32-bit integers, or
+    16-bit ones if ``narrow`` is set and all ids of the tokenizer fit;
     ``part`` and ``place`` number the pieces of a length within a task.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_ids(tokenizer_path).encode
+        tokenizer = token_ids(tokenizer_path)
+        encode = tokenizer.encode
+        width = 2 if narrow and max(tokenizer.largest, end_token) < 1 << 16 else 4
         end = np.array([end_token], "<u4").tobytes()
         seen: dict[int, int] = defaultdict(int)
         part, rows, size = None, [], 0
@@ -63,10 +69,12 @@ def tokenised_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encode(text.as_py() or "") + end
                 total = len(ids) // 4
+                if width == 2:
+                    ids = np.frombuffer(ids, "<u4").astype("<u2").tobytes()
                 start, piece = 0, 0
                 length = total % max_tokens or max_tokens
                 while start < total:
-                    rows.append((doc, piece, start, length, ids[4 * start:4 * (start + length)], part, seen[length]))
+                    rows.append((doc, piece, start, length, ids[width * start:width * (start + length)], part, seen[length]))
                     seen[length] += 1
                     start, piece, length = start + length, piece + 1, max_tokens
                 size += len(ids)
@@ -213,6 +221,12 @@ def place_documents(spark: SparkSession, docs: DataFrame, tables_dir: str, token
     return pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+@pandas_udf(BinaryType())
+def widened(ids: pd.Series, count: pd.Series) -> pd.Series:
+    """``count`` token ids of 16 or 32 bits each as 32-bit ones."""
+    return pd.Series([x if len(x) == 4 * n else np.frombuffer(x, "<u2").astype("<u4").tobytes() for x, n in zip(ids, count)], dtype=object)
+
+
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """The training sequences themselves, one row each.
 
@@ -221,11 +235,14 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str, toke
     """
     sess.prepare(spark)
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    placed = pack(sess.materialize(tokenised_pieces(docs, path)))
+    # Written and shuffled at two bytes an id where they suffice.
+    placed = pack(sess.materialize(tokenised_pieces(docs, path, narrow=True)))
     held = placed.groupBy("sequence_id").agg(
-        F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids"))).alias("held")
+        F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids"))).alias("held"),
+        F.sum("length").alias("count"),
     )
+    ids = F.aggregate("held", F.lit(b"").cast("binary"), lambda ids, piece: F.concat(ids, piece["ids"]))
     return held.select(
-        "sequence_id", F.aggregate("held", F.lit(b"").cast("binary"), lambda ids, piece: F.concat(ids, piece["ids"])).alias("ids"),
+        "sequence_id", widened(ids, "count").alias("ids"),
         F.transform("held", lambda piece: piece.dropFields("ids")).alias("pieces"),
     )

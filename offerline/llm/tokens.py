@@ -39,6 +39,7 @@ class TokenIds:
     def __init__(self, path: str):
         self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
+        self.largest = max(self.tokenizer.get_vocab().values())
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         special = {t["content"] for t in stored["added_tokens"]}

@@ -1,10 +1,12 @@
 """Text operators against plain Python. All texts are made up for the tests."""
 
+import json
 import os
 import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -187,6 +189,20 @@ def test_sequences_hold_all_token_ids(spark, docs, rows):
     assert got == want
 
 
+def test_token_ids_are_stored_in_two_bytes_where_they_fit(spark, docs, monkeypatch, tmp_path):
+    """The second tokenizer has one more word, made up, with an id above 16 bits."""
+    stored = json.loads(Path(TOKENIZER).read_text())
+    stored["model"]["vocab"]["zqzqzq"] = 70_000
+    (tmp_path / "large.json").write_text(json.dumps(stored))
+    written, results, write = [], [], packing.sess.materialize
+    monkeypatch.setattr(packing.sess, "materialize", lambda df: written.append(write(df)) or written[-1])
+    for path, width in ((TOKENIZER, 2), (str(tmp_path / "large.json"), 4)):
+        written.clear()
+        results.append(sorted((bytes(r.ids) for r in packing.packed_sequences(spark, docs, "", path).collect())))
+        assert {len(r.ids) / r.length for r in written[0].collect()} == {width}
+    assert results[0] == results[1]
+
+
 def test_exact_notices_are_whole_words(spark):
     phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
     joins = [" ", "-", "“", "” ", "é", "’s ", "🙂", "\n", "\u00a0", ". ", "x"]
