@@ -3,7 +3,7 @@
 Seeds are hashes of five words, thinned by winnowing: of every ``WINDOW``
 neighbouring shingles the smallest hash is kept, so equal passages keep equal
 seeds. Seeds that occur once in the corpus are dropped. Of those left, pairs of
-neighbours and pairs further apart are matched with their first occurrence, which
+neighbours, runs and pairs further apart are matched with their first occurrence, which
 costs few matches per seed however common a passage is. A phrase that happens to
 occur earlier elsewhere cannot hide a passage: a document that shares no passage with
 the first holder of a wide pair is compared with all its other holders.
@@ -28,6 +28,7 @@ from offerline import session as sess
 from offerline.llm import words as W
 
 WINDOW = 8
+RUN_SEEDS = 8
 MIN_WORDS = 30
 # Any MIN_WORDS equal words hold two seeds that are this far apart, or up to WINDOW - 1 words more.
 SPAN = MIN_WORDS - W.SHINGLE_WORDS - 2 * (WINDOW - 1)
@@ -201,9 +202,10 @@ def _align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def seed_phrases(spots: DataFrame) -> DataFrame:
-    """(phrase, wide, doc, at) for the close and the wide pairs of seeds that occur more than once.
+    """(phrase, wide, doc, at) for the pairs and runs of seeds that occur more than once.
 
-    A phrase starts at the word ``at``. Close pairs are neighbours. Wide ones are ``SPAN`` to
+    A phrase starts at the word ``at``. Close pairs are neighbours, and runs are ``RUN_SEEDS`` of
+    them. Wide pairs are ``SPAN`` to
     ``SPAN + WINDOW - 1`` words apart, so any ``MIN_WORDS`` equal words hold one, and short
     common lines hold none. Seeds that occur once do not part neighbours, so an edit
     inside a phrase leaves it whole.
@@ -213,15 +215,15 @@ def seed_phrases(spots: DataFrame) -> DataFrame:
     # Fully repeated rows are one document and give the same spots.
     held = spots.join(repeated, "seed", "left_semi").repartition("doc").dropDuplicates(["doc", "at"])
     ahead = Window.partitionBy("doc").orderBy("at")
-    close = F.when(F.lead("at").over(ahead) - F.col("at") <= MAX_GAP, F.lead("seed").over(ahead))
+    close = F.when(F.lead("at").over(ahead) - F.col("at") <= MAX_GAP, F.xxhash64("seed", F.lead("seed").over(ahead)))
+    run = F.collect_list("seed").over(ahead.rowsBetween(0, RUN_SEEDS - 1))
     far = F.collect_set("seed").over(ahead.rangeBetween(SPAN, SPAN + WINDOW - 1))
-    named = held.select("seed", "doc", "at", close.alias("close"), far.alias("far"))
-    phrases = sess.materialize(named.select("seed", "doc", "at", F.explode(F.concat(
-        F.array(F.struct(F.col("close").alias("end"), F.lit(False).alias("wide"))),
-        F.transform("far", lambda end: F.struct(end.alias("end"), F.lit(True).alias("wide"))),
-    )).alias("to")).filter("to.end IS NOT NULL").select(
-        F.xxhash64("seed", "to.end", "to.wide").alias("phrase"), "to.wide", "doc", "at"
-    ))
+    named = held.select("seed", "doc", "at", close.alias("close"), run.alias("run"), far.alias("far"))
+    phrase = lambda key, wide: F.struct(key.alias("phrase"), F.lit(wide).alias("wide"))
+    phrases = sess.materialize(named.select("doc", "at", F.explode(F.concat(
+        F.array(phrase(F.col("close"), False), phrase(F.when(F.size("run") == RUN_SEEDS, F.xxhash64("run")), False)),
+        F.transform("far", lambda end: phrase(F.xxhash64("seed", end, F.lit(True)), True)),
+    )).alias("p")).select("p.phrase", "p.wide", "doc", "at").filter("phrase IS NOT NULL"))
     sess.discard(repeated)
     return phrases
 
