@@ -2,7 +2,10 @@
 
 import random
 
+import pyarrow as pa
+
 from offerline.llm import passages
+from offerline.llm import words as W
 
 
 def words(rng, n):
@@ -75,3 +78,59 @@ def test_two_documents_apart_from_the_first_holder_are_linked(spark):
             pairs.add((len(texts), len(texts) + 1))
             texts += [words(rng, 20) + passage + words(rng, 20) for _ in range(2)]
     assert {tuple(sorted((r.doc_id, r.other_doc_id))) for r in found(spark, texts)} == pairs
+
+
+def test_a_word_repeated_in_many_documents_gives_few_passages_each(spark):
+    """Runs of 30 to 49 times one word are passages; every document has one, and two at most."""
+    rng = random.Random(9)
+    rows = found(spark, [words(rng, 20) + ["again"] * (30 + n) + words(rng, 20) for n in range(20)])
+    assert {i for r in rows for i in (r.doc_id, r.other_doc_id)} == set(range(20))
+    assert len(rows) <= 40
+    assert all(r.first_word == 20 and r.last_word >= 49 for r in rows)
+
+
+def test_short_runs_of_a_word_lead_to_no_comparison_of_all_pairs(spark, monkeypatch):
+    """Runs of fewer than 30 words are no passages, so documents that share only them are not paired."""
+    rng, pairs, compared = random.Random(10), [], passages.compared
+
+    def counted(*args):
+        pairs.append(args[-1].select("doc", "other").distinct().count())
+        return compared(*args)
+
+    monkeypatch.setattr(passages, "compared", counted)
+    assert found(spark, [words(rng, 20) + ["again"] * (16 + n % 14) + words(rng, 20) for n in range(40)]) == []
+    assert sum(pairs) <= 80  # of 780
+
+
+def test_copies_are_joined_to_one_of_them(spark):
+    """Of ten copies, one is compared with the document that shares a part."""
+    rng = random.Random(11)
+    text = words(rng, 80)
+    rows = found(spark, [text] * 10 + [words(rng, 20) + text[10:60] + words(rng, 20)])
+    copies = [r for r in rows if {r.doc_id, r.other_doc_id} != {0, 10}]
+    assert sorted(map(tuple, copies)) == [(n, 0, 79, 0, 0, 79, 1.0) for n in range(1, 10)]
+    assert len(rows) == 10
+
+
+def test_equal_words_hold_two_common_seeds_that_are_far_apart():
+    """Any 30 equal words do, also where they begin or end inside runs of different length."""
+    rng, texts, places = random.Random(12), [], []
+    while len(texts) < 4000:
+        passage = []
+        while len(passage) < passages.MIN_WORDS:
+            passage += [f"w{rng.randrange(30)}"] * rng.choice([1, 1, rng.randint(2, 29)])
+        passage = passage[:passages.MIN_WORDS]
+        if len(set(passage)) > 1:
+            for _ in range(2):
+                before = words(rng, 20) + passage[:1] * rng.randrange(40)
+                texts.append(" ".join(before + passage + passage[-1:] * rng.randrange(40) + words(rng, 20)))
+                places.append(len(before))
+    held = [set() for _ in texts]
+    for block in W.blocks(pa.array(texts)):
+        for text, at, seed in zip(*(x.tolist() for x in passages.seeds(W.words(block)))):
+            at -= places[block.first + text]
+            if 0 <= at <= passages.MIN_WORDS - W.SHINGLE_WORDS:
+                held[block.first + text].add((at, seed))
+    for one, two in zip(held[::2], held[1::2]):
+        common = {at for at, _ in one & two}
+        assert any(passages.SPAN <= b - a < passages.SPAN + passages.WINDOW for a in common for b in common)
