@@ -32,7 +32,7 @@ RUN_SEEDS = 8
 MIN_WORDS = 30
 # Any MIN_WORDS equal words hold two seeds that are this far apart, or up to WINDOW - 1 words more.
 SPAN = MIN_WORDS - W.SHINGLE_WORDS - 2 * (WINDOW - 1)
-# Seeds in a run of one word: words from its start or end, and between further ones of long runs.
+# Seeds in a run of one or two repeated words: words from its start or end, and between further ones of long runs.
 RUN_PLACES = (SPAN - 4, SPAN - 1)
 RUN_STEP = 16
 # Words at each end of a window that name it together with a phrase inside.
@@ -57,20 +57,23 @@ def _slide(x: np.ndarray, size: int, pick) -> np.ndarray:
 
 
 def _places_in_runs(found: W.Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For shingles that start at the words ``at``: words since the run of equal words began,
-    and words from the shingle's end to the run's end, negative where the run ends earlier."""
-    new = np.ones(len(found.hashes) + 1, dtype=bool)
-    new[1:-1] = found.hashes[1:] != found.hashes[:-1]
-    new[found.bounds] = True
-    edges = np.flatnonzero(new)
-    run = (np.cumsum(new) - 1)[at]
-    return at - edges[run], edges[run + 1] - at - W.SHINGLE_WORDS
+    """For shingles that start at the words ``at``: words since the run of one or two repeated words
+    began, and words from the shingle's end to the run's end, negative where the run ends earlier."""
+    n = len(found.hashes)
+    again = np.zeros(n + 1, dtype=bool)
+    again[:max(n - 2, 0)] = found.hashes[2:] == found.hashes[:-2]
+    # The last two words of a text have none after them.
+    again[np.maximum(found.bounds[1:] - 1, 0)] = again[np.maximum(found.bounds[1:] - 2, 0)] = False
+    breaks = np.flatnonzero(~again)
+    after = np.searchsorted(breaks, at)
+    start = np.append(0, breaks + 1)[after]
+    return at - start, breaks[after] + 2 - at - W.SHINGLE_WORDS
 
 
 def seeds(found: W.Words, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, position, hash) of the winnowed shingles.
 
-    Inside a run of one repeated word all shingles are equal and tell no places apart. There,
+    Inside a run of one or two repeated words the shingles are equal and tell no places apart. There,
     seeds stand at fixed distances from the run's start and end and are named by them, and
     the shingles next to the run are always seeds. Only runs of ``MIN_WORDS`` or more hold two
     seeds that are ``SPAN`` words apart, since shorter ones are no passage by themselves.

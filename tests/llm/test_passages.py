@@ -86,7 +86,8 @@ def test_a_word_repeated_in_many_documents_gives_few_passages_each(spark):
     rows = found(spark, [words(rng, 20) + ["again"] * (30 + n) + words(rng, 20) for n in range(20)])
     assert {i for r in rows for i in (r.doc_id, r.other_doc_id)} == set(range(20))
     assert len(rows) <= 40
-    assert all(r.first_word == 20 and r.last_word >= 49 for r in rows)
+    # A passage can stand at the start or at the end of a run.
+    assert all(20 <= r.first_word <= r.last_word - 29 and r.last_word < 50 + r.doc_id for r in rows)
 
 
 def test_short_runs_of_a_word_lead_to_no_comparison_of_all_pairs(spark, monkeypatch):
@@ -118,9 +119,9 @@ def test_equal_words_hold_two_common_seeds_that_are_far_apart():
     while len(texts) < 4000:
         passage = []
         while len(passage) < passages.MIN_WORDS:
-            passage += [f"w{rng.randrange(30)}"] * rng.choice([1, 1, rng.randint(2, 29)])
+            passage += [f"w{rng.randrange(30)}" for _ in range(rng.randint(1, 2))] * rng.choice([1, 1, rng.randint(2, 14)])
         passage = passage[:passages.MIN_WORDS]
-        if len(set(passage)) > 1:
+        if passage[2:] != passage[:-2]:
             for _ in range(2):
                 before = words(rng, 20) + passage[:1] * rng.randrange(40)
                 texts.append(" ".join(before + passage + passage[-1:] * rng.randrange(40) + words(rng, 20)))
@@ -134,3 +135,10 @@ def test_equal_words_hold_two_common_seeds_that_are_far_apart():
     for one, two in zip(held[::2], held[1::2]):
         common = {at for at, _ in one & two}
         assert any(passages.SPAN <= b - a < passages.SPAN + passages.WINDOW for a in common for b in common)
+
+
+def test_two_words_repeated_in_turn_give_few_passages(spark):
+    rng = random.Random(13)
+    rows = found(spark, [words(rng, 20) + ["over", "again"] * (20 + n) + words(rng, 20) for n in range(20)])
+    assert {i for r in rows for i in (r.doc_id, r.other_doc_id)} == set(range(20))
+    assert len(rows) <= 60
